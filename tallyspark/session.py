@@ -47,3 +47,11 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Make sure `DataFrame.checkpoint()` has a reliable target."""
     shared_dir(spark)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
