@@ -21,13 +21,22 @@ from tallyspark.operators import aggregates as agg
 from tallyspark.operators import profiling
 from tallyspark.operators.cleaning import clean_for_audit, sheet_view
 from tallyspark.schemas import SHEET_COLUMNS
+from tallyspark.session import new_work_dir
 from tallyspark.sources.tables import read_sheet_rows
 
 NUMERIC = ["quantity", "unit_price", "total_price"]
 TEXTS = [c for c in SHEET_COLUMNS if c not in NUMERIC and c != "sale_date"]
 
 
+# Folders whose cleaned sheet has been written once for a whole audit run:
+# tables_dir -> path of the staged clean rows.
+_STAGED_CLEAN: dict[str, str] = {}
+
+
 def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    staged = _STAGED_CLEAN.get(tables_dir)
+    if staged is not None:
+        return spark.read.parquet(staged)
     return clean_for_audit(read_sheet_rows(spark, tables_dir))
 
 
@@ -396,3 +405,57 @@ PEAK_MONTHS_SQL = f"""
 SELECT month, month_name, revenue, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank
 FROM ({SEASONALITY_SQL}) WHERE revenue IS NOT NULL
 """
+
+
+# --------------------------------------------------------------------------
+# The whole audit.
+
+AUDIT_SECTIONS = {
+    "shape": table_shape,
+    "column_info": column_info,
+    "missing": missing_report,
+    "duplicates": duplicate_count,
+    "describe": describe_columns,
+    "histograms": histograms,
+    "kde": kde_curves,
+    "correlation": correlation_matrix,
+    "revenue_by_category": revenue_by_category,
+    "revenue_by_brand": revenue_by_brand,
+    "lines_by_category": line_counts_by_category,
+    "lines_by_brand": line_counts_by_brand,
+    "lines_by_payment": line_counts_by_payment,
+    "revenue_vs_volume": revenue_vs_volume,
+    "brand_revenue_vs_units": brand_revenue_vs_units,
+    "monthly_resample": monthly_resample,
+    "seasonality": seasonality,
+    "peak_months": peak_months,
+    "top_salespeople": top_salespeople,
+    "top_salesperson_share": top_salesperson_share,
+    "branch_performance": branch_performance,
+    "dominant_payment_by_branch": dominant_payment_by_branch,
+}
+
+
+def eda_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every audit section, write each as a table under `out_dir`, return the index.
+
+    The cleaned sheet is written once first and every section reads it, so
+    the deduplication shuffle runs once for the whole audit. Returns one row
+    per section: its name, where it was written and how many rows it holds.
+    """
+    target = out_dir or new_work_dir(spark, "eda_report")
+    staged = f"{target}/_tables"
+    clean = _clean(spark, tables_dir)
+    clean.write.mode("overwrite").parquet(f"{staged}/clean_sheet.parquet")
+    index = None
+    _STAGED_CLEAN[tables_dir] = f"{staged}/clean_sheet.parquet"
+    try:
+        for name, job in AUDIT_SECTIONS.items():
+            path = f"{target}/{name}"
+            job(spark, tables_dir).write.mode("overwrite").parquet(path)
+            part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(name).alias("section"), F.lit(path).alias("path"), F.col("rows").cast("long"))
+            index = part if index is None else index.unionByName(part)
+    finally:
+        _STAGED_CLEAN.pop(tables_dir, None)
+    return index
