@@ -17,43 +17,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^\s*(\d{4})-(\d{2})-(\d{2})\s*$"
-ISO_DATETIME = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\s*$"
-MONTH_FIRST = r"^\s*(\d{2})/(\d{2})/(\d{4})\s*$"
-
-
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+# One anchored pattern for the three accepted spellings (surrounding whitespace allowed).
+SHEET_DATE = r"^\s*(\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?|\d{2}/\d{2}/\d{4})\s*$"
+_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def parse_sheet_timestamp(text: Column) -> Column:
-    """Typed sheet date -> timestamp_ntz, null when not one of the three forms."""
-    iso = text.rlike(ISO_DATE)
-    iso_t = text.rlike(ISO_DATETIME)
-    us = text.rlike(MONTH_FIRST)
-    year = (
-        F.when(iso, _part(text, ISO_DATE, 1))
-        .when(iso_t, _part(text, ISO_DATETIME, 1))
-        .when(us, _part(text, MONTH_FIRST, 3))
-    )
-    month = (
-        F.when(iso, _part(text, ISO_DATE, 2))
-        .when(iso_t, _part(text, ISO_DATETIME, 2))
-        .when(us, _part(text, MONTH_FIRST, 1))
+    """Typed sheet date -> timestamp_ntz, null when not one of the three forms.
+
+    One regular-expression test checks the spelling (four-digit years, two-
+    digit fields); Spark's strict date parser then rejects days and times
+    that do not exist. The time of day is added to the date as an interval,
+    so no time zone is involved. The expression is kept small because the
+    optimizer copies it into every filter it pushes down.
+    """
+    t = F.trim(text, F.lit(_WHITESPACE))
+    day = F.coalesce(
+        F.try_to_date(t, "yyyy-MM-dd"),
+        F.try_to_date(t, "yyyy-MM-dd HH:mm:ss"),
+        F.try_to_date(t, "MM/dd/yyyy"),
     )
-    day = (
-        F.when(iso, _part(text, ISO_DATE, 3))
-        .when(iso_t, _part(text, ISO_DATETIME, 3))
-        .when(us, _part(text, MONTH_FIRST, 2))
+    timed = F.length(t) == 19
+    clock = F.make_dt_interval(
+        F.lit(0),
+        F.substring(t, 12, 2).try_cast("int"),
+        F.substring(t, 15, 2).try_cast("int"),
+        F.substring(t, 18, 2).try_cast("decimal(8,6)"),
     )
-    hour = F.when(iso_t, _part(text, ISO_DATETIME, 4)).otherwise(F.lit(0))
-    minute = F.when(iso_t, _part(text, ISO_DATETIME, 5)).otherwise(F.lit(0))
-    second = F.when(iso_t, _part(text, ISO_DATETIME, 6)).otherwise(F.lit(0))
-    # make_timestamp rolls second 60 into the next minute; a typed :60 is not real.
-    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
+    midnight = day.cast("timestamp_ntz")
     return F.when(
-        year.isNotNull() & valid_clock,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
+        text.rlike(SHEET_DATE) & day.isNotNull(),
+        F.when(timed, midnight + clock).otherwise(midnight),
     )
 
 

@@ -55,3 +55,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def stage(df, job: str):
+    """Write `df` as a parquet table under the shared folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the table, not from
+    the sources) in one columnar pass; used for row sets that several later
+    steps read.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
