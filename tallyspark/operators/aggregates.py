@@ -83,3 +83,8 @@ def mode_of(df: DataFrame, keys: Sequence[str], value: str, count_name: str = "l
         .groupBy(*keys)
         .agg(F.min(value).alias(value), F.max(count_name).alias(count_name))
     )
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
+    """The first n rows in a stated order (Spark rows have no implicit order)."""
+    return df.orderBy(*order_by).limit(n)

@@ -83,3 +83,31 @@ def too_long(prefix: str = "") -> Column:
     for col, limit in SHEET_TEXT_LIMITS:
         cond = cond | F.coalesce(F.char_length(F.col(prefix + col)) > limit, F.lit(False))
     return cond
+
+
+# Branch workbook headers (first layout) and the order workbook headers
+# (second layout), each mapped to canonical column names.
+LAYOUT_BRANCH = {
+    "Invoice ID": "invoice_id", "Date": "sale_date", "Customer Name": "customer_name",
+    "Customer Type": "customer_type", "Product Name": "product_name", "Category": "category",
+    "Brand": "brand", "Quantity": "quantity", "Unit Price": "unit_price", "Total Price": "total_price",
+    "Payment Method": "payment_method", "Salesperson": "salesperson", "Branch": "branch_name", "City": "city",
+}
+LAYOUT_ORDERS = {
+    "Order id": "invoice_id", "Order Date": "sale_date", "Cust Name": "customer_name", "Region": "region",
+    "Category": "category", "Product": "product_name", "Qty": "quantity", "Amount": "total_price",
+    "Profit 10%": "profit",
+}
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename headers by exact name; absent keys are ignored, other columns pass through."""
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
+
+
+def parse_dates_strict(df: DataFrame, col: str = "sale_date", keep_time: bool = False) -> DataFrame:
+    """Parse a typed date column, failing the job on any non-null text that does not parse."""
+    parsed = parse_sheet_timestamp(F.col(col)) if keep_time else parse_sheet_date(F.col(col))
+    bad = F.col(col).isNotNull() & parsed.isNull()
+    checked = F.when(bad, F.raise_error(F.concat(F.lit("unparseable date: "), F.col(col)))).otherwise(parsed)
+    return df.withColumn(col, checked.cast("timestamp_ntz" if keep_time else "date"))
