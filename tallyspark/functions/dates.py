@@ -26,28 +26,30 @@ def parse_sheet_timestamp(text: Column) -> Column:
     """Typed sheet date -> timestamp_ntz, null when not one of the three forms.
 
     One regular-expression test checks the spelling (four-digit years, two-
-    digit fields); Spark's strict date parser then rejects days and times
-    that do not exist. The time of day is added to the date as an interval,
-    so no time zone is involved. The expression is kept small because the
-    optimizer copies it into every filter it pushes down.
+    digit fields). Once the shape is known every field sits at a fixed
+    position, so the parts are plain substrings, and `try_make_timestamp_ntz`
+    rejects days that do not exist. No time zone is involved. The expression
+    is kept small because the optimizer copies it into every filter it
+    pushes down.
     """
     t = F.trim(text, F.lit(_WHITESPACE))
-    day = F.coalesce(
-        F.try_to_date(t, "yyyy-MM-dd"),
-        F.try_to_date(t, "yyyy-MM-dd HH:mm:ss"),
-        F.try_to_date(t, "MM/dd/yyyy"),
-    )
+
+    def num(pos: int, length: int) -> Column:
+        return F.substring(t, pos, length).try_cast("int")
+
+    month_first = F.substring(t, 3, 1) == "/"
     timed = F.length(t) == 19
-    clock = F.make_dt_interval(
-        F.lit(0),
-        F.substring(t, 12, 2).try_cast("int"),
-        F.substring(t, 15, 2).try_cast("int"),
-        F.substring(t, 18, 2).try_cast("decimal(8,6)"),
-    )
-    midnight = day.cast("timestamp_ntz")
+    year = F.when(month_first, num(7, 4)).otherwise(num(1, 4))
+    month = F.when(month_first, num(1, 2)).otherwise(num(6, 2))
+    day = F.when(month_first, num(4, 2)).otherwise(num(9, 2))
+    hour = F.when(timed, num(12, 2)).otherwise(F.lit(0))
+    minute = F.when(timed, num(15, 2)).otherwise(F.lit(0))
+    second = F.when(timed, num(18, 2)).otherwise(F.lit(0))
+    # make_timestamp rolls second 60 into the next minute; a typed :60 is not real.
+    valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
-        text.rlike(SHEET_DATE) & day.isNotNull(),
-        F.when(timed, midnight + clock).otherwise(midnight),
+        text.rlike(SHEET_DATE) & valid_clock,
+        F.try_make_timestamp_ntz(year, month, day, hour, minute, second),
     )
 
 
