@@ -140,7 +140,8 @@ class MeasureEngine:
         g = self._agg(ctx, F.sum("quantity").alias("u"), F.count_distinct("invoice_id").alias("n"))
         return g.select(*ctx.by, ratio(F.col("u"), F.col("n")).alias("avg_basket_size"))
 
-    # -- time intelligence (month grain: `by` holds year and month) ---------
+    # -- time intelligence (month grain: `by` holds year and month; the
+    #    to-date measures also take day grain: `by` holds sale_date) ---------
 
     def _monthly(self, ctx: Context) -> tuple[DataFrame, list[str], tuple | None]:
         """Monthly revenue with date slicers removed, keyed by other `by` columns + mi."""
@@ -187,7 +188,36 @@ class MeasureEngine:
             F.col("revenue_yoy").isNotNull())
         return self._select_periods(out, ds).select(*ctx.by, "revenue_yoy")
 
+    def _to_date_daily(self, ctx: Context, unit: str, name: str) -> DataFrame:
+        """To-date revenue at day grain (`sale_date` in the grouping).
+
+        Daily totals per group are laid on a spine from the group's first sale
+        day of each year to 31 December (at most 366 rows per group and year),
+        and summed cumulatively inside the month, quarter or year.
+        """
+        others = [c for c in ctx.by if c not in DATE_COLUMNS]
+        base = self.lines(ctx.without_dates())
+        daily = base.groupBy(*others, "sale_date").agg(F.sum("total_price").alias("revenue"))
+        firsts = daily.groupBy(*others, F.year("sale_date").alias("year")).agg(F.min("sale_date").alias("first"))
+        spine = firsts.select(
+            *others, "year",
+            F.explode(F.sequence(F.col("first"), F.make_date(F.col("year"), F.lit(12), F.lit(31)))).alias("sale_date"),
+        )
+        filled = self._join_back(spine, daily, [*others, "sale_date"], "left")
+        filled = filled.withColumns({"month": F.month("sale_date"), "quarter": F.quarter("sale_date")})
+        part = {"month": ["year", "month"], "quarter": ["year", "quarter"], "year": ["year"]}[unit]
+        w = Window.partitionBy(*others, *part).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
+        out = filled.select(*others, "sale_date", "year", "quarter", "month",
+                            F.sum("revenue").over(w).cast(MONEY_SUM).alias(name))
+        out = out.where(F.col(name).isNotNull())
+        ds = ctx.filters.get("sale_date")
+        if ds is not None:
+            out = out.where(_slicer_condition("sale_date", ds))
+        return out.select(*ctx.by, name)
+
     def _to_date(self, ctx: Context, unit: str, name: str) -> DataFrame:
+        if "sale_date" in ctx.by:
+            return self._to_date_daily(ctx, unit, name)
         m, others, ds = self._monthly(ctx)
         # Months from each group's first sale in a year to December hold a year-to-date value.
         firsts = m.groupBy(*others, "year").agg(F.min("month").alias("first"))
