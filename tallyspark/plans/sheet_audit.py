@@ -45,7 +45,7 @@ def _sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL shared pieces (DuckDB dialect).
+# Shared pieces of the DuckDB statements.
 
 CLEAN_SHEET_SQL = r"""
 WITH sheet AS (

@@ -1,4 +1,4 @@
-"""Sheet date parsing against a plain-Python reference over every typed date in the tables."""
+"""Sheet date parsing against a plain-Python parser over every typed date in the tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ FORMS = [
 ]
 
 
-def reference(text):
+def python_parse(text):
     if text is None:
         return None
     t = text.strip(" \t\n\r\f\v")
@@ -44,9 +44,9 @@ def _texts(which):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_parse_matches_reference(spark, which):
+def test_parse_matches_python_parser(spark, which):
     texts = _texts(which)
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r["t"]: r["ts"] for r in df.select("t", parse_sheet_timestamp(F.col("t")).alias("ts")).collect()}
     for t in texts:
-        assert got[t] == reference(t), repr(t)
+        assert got[t] == python_parse(t), repr(t)
