@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,11 +37,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder under the shared folder for one run of `job`."""
-    base = shared_dir(spark)
-    path = os.path.join(base.replace("file:", "", 1) if base.startswith("file:") else base,
-                        "tallyspark-work", f"{job}-{uuid.uuid4().hex[:12]}")
-    return path
+    """A fresh, unique folder under the shared folder for one run of `job`.
+
+    The folder keeps the shared folder's scheme, so it names the same place
+    whatever the default file system is.
+    """
+    return os.path.join(shared_dir(spark), "tallyspark-work", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def ensure_checkpointing(spark: SparkSession) -> None:
@@ -49,22 +50,48 @@ def ensure_checkpointing(spark: SparkSession) -> None:
     shared_dir(spark)
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
-def stage(df, job: str):
+def stage(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as a parquet table under the shared folder and read it back.
 
     Cuts the lineage (a lost executor recomputes from the table, not from
     the sources) in one columnar pass; used for row sets that several later
-    steps read.
+    steps read. The folder goes when the application ends.
     """
-    spark = df.sparkSession
-    path = new_work_dir(spark, job)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return Scratch(df.sparkSession, job).put(df)
+
+
+class Scratch:
+    """Staged tables of one job that the job can drop as soon as nothing reads them.
+
+    Only folders written through the same object are ever removed, at the
+    latest when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job = spark, job
+        self._paths: list[str] = []
+
+    def put(self, df: DataFrame) -> DataFrame:
+        path = new_work_dir(self.spark, self.job)
+        fs, hpath = _file_system(self.spark, path)
+        fs.deleteOnExit(hpath)
+        df.write.parquet(path)
+        self._paths.append(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_older(self, keep: int = 1) -> None:
+        """Remove all but the newest `keep` tables."""
+        while len(self._paths) > keep:
+            fs, hpath = _file_system(self.spark, self._paths.pop(0))
+            fs.delete(hpath, True)
