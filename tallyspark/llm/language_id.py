@@ -16,13 +16,12 @@ are scored each; equal sums go to the first language in code point order.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.columns import held_out, read_corpus
@@ -123,53 +122,47 @@ def best_language(total: np.ndarray, n_words: int) -> tuple[int, float]:
     return best, float(1.0 / np.exp(scaled - scaled[best]).sum())
 
 
-def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: doc_id, held_out, lang_pred and score, from the whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_of(model: LanguageModel, text: Column) -> Column:
+    """A struct of `lang` and `score` for each whole text."""
+    shared = SparkSession.active().sparkContext.broadcast(vars(model))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        # Row of every token met so far in `sums`; row 0 is for tokens without evidence.
+    @F.arrow_udf("lang string, score double")
+    def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = LanguageModel(**shared.value)
+        # Row of every token met so far in `sums`; row 0 is for tokens without letters.
         rows: dict[str, int] = {}
-        sums, sizes, lettered = [np.zeros(len(model.languages))], [0], [False]
+        sums, sizes = [np.zeros(len(model.languages))], [0]
         for batch in batches:
             if len(rows) > REMEMBERED_WORDS:
-                rows, sums, sizes, lettered = {}, sums[:1], sizes[:1], lettered[:1]
-            texts = [t.split() for t in batch.column(2).to_pylist()]
+                rows, sums, sizes = {}, sums[:1], sizes[:1]
+            texts = [(t or "").split() for t in batch.to_pylist()]
             for token in set().union(*texts).difference(rows):
                 runs = letters_only(token)
-                found = [v for w in runs if (v := model.word(w)) is not None] if model.languages else []
+                found = [v for w in runs if (v := model.word(w)) is not None]
+                rows[token] = len(sums) if runs else 0
                 if runs:
-                    rows[token] = len(sums)
                     sums.append(np.sum(found, axis=0) if found else sums[0])
                     sizes.append(len(found))
-                    lettered.append(True)
-                else:
-                    rows[token] = 0
-            table, counts, has_letters = np.array(sums), np.array(sizes), np.array(lettered)
+            table, counts = np.array(sums), np.array(sizes)
             names, scores = [], []
             for tokens in texts:
                 at = np.fromiter(map(rows.__getitem__, tokens), np.int64, len(tokens))
-                n = int(counts[at].sum())
-                if not model.languages or not has_letters[at].any():
+                if not model.languages or not at.any():
                     name, value = UNDETERMINED, 0.0
-                elif n:
-                    best, value = best_language(table[at].sum(axis=0), n)
-                    name = model.languages[best]
                 else:
-                    name, value = model.languages[0], 1.0 / len(model.languages)
+                    best, value = best_language(table[at].sum(axis=0), max(int(counts[at].sum()), 1))
+                    name = model.languages[best]
                 names.append(name)
-                scores.append(value if math.isfinite(value) else 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "held_out", "lang_pred", "score"])
+                scores.append(value)
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             ["lang", "score"])
 
-    wanted = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-    id_type = wanted.schema["doc_id"].dataType.simpleString()
-    return wanted.mapInArrow(score, f"doc_id {id_type}, held_out boolean, lang_pred string, score double")
+    return identify(text)
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted language of every document."""
+    """Predicted language of every document; `held_out` marks those the model could not learn from."""
     docs = read_corpus(spark, tables_dir, "documents")
-    return predict(docs, learn(docs))
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), language_of(learn(docs), F.col("text")).alias("found"),
+    ).select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
