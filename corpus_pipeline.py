@@ -21,8 +21,8 @@ from tallyspark.llm import decontamination, hilbert_shards, language_id, ngram_j
 from tallyspark.llm.columns import byte_length, read_corpus
 from tallyspark.session import stage
 
-# A document is kept when its language is likelier than all others together.
-LEAST_LANGUAGE_SCORE = 0.5
+# A document is kept when one language clearly leads; mixed texts have lower scores than plain ones.
+LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ are scored each; equal sums go to the first language in code point order.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ UNDETERMINED = "und"
 # Labelled texts to learn from, per language: enough for stable frequencies of
 # common words, and the bound on the size of the model.
 TRAINING_TEXTS = 4000
+# Languages that one model tells apart, the most frequent ones.
+MOST_LANGUAGES = 1000
 # Words and n-grams seen less often say more about the sample than the language.
 LEAST_SEEN = 3
 LONGEST_GRAM = 5
@@ -37,6 +40,10 @@ EVIDENCE_WORDS = 12
 REMEMBERED_WORDS = 500_000
 
 
+# Runs of letters, in any script.
+_LETTERS = re.compile(r"[^\W\d_]+")
+
+
 @dataclass
 class LanguageModel:
     """Log frequencies by language, one row of `weights` per word or n-gram."""
@@ -46,30 +53,47 @@ class LanguageModel:
     gram_rows: dict[str, int]
     weights: np.ndarray
 
-    def word(self, word: str) -> np.ndarray | None:
-        """A word's log frequency in each language; None when nothing in it is known."""
+    def evidence(self, word: str) -> list[int]:
+        """The rows that speak for a word: its own, or those of its longest known n-grams."""
         row = self.word_rows.get(word)
         if row is not None:
-            return self.weights[row]
-        marked = f"^{word}$"
+            return [row]
+        marked, known = f"^{word}$", self.gram_rows
         for n in range(LONGEST_GRAM, 0, -1):
-            rows = [r for i in range(len(marked) - n + 1) if (r := self.gram_rows.get(marked[i:i + n])) is not None]
-            if rows:
-                return self.weights[rows].mean(axis=0)
-        return None
-
-
-def letters_only(token: str) -> list[str]:
-    """The runs of letters in a token, lower-cased."""
-    return "".join(c if c.isalpha() else " " for c in token.lower()).split()
+            if rows := [known[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in known]:
+                return rows
+        return []
+
+    def token_sums(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: summed log frequencies of its words, how many have evidence, whether it has letters.
+
+        A word known by several n-grams adds their mean.
+        """
+        rows, shares, owners = [], [], []
+        counts, lettered = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
+        for i, token in enumerate(tokens):
+            for word in _LETTERS.findall(token.lower()):
+                lettered[i] = True
+                if found := self.evidence(word):
+                    counts[i] += 1
+                    rows += found
+                    shares += [1.0 / len(found)] * len(found)
+                    owners += [i] * len(found)
+        sums = np.zeros((len(tokens), len(self.languages)))
+        for column in range(len(self.languages)):
+            sums[:, column] = np.bincount(
+                np.array(owners, np.int64), self.weights[np.array(rows, np.int64), column] * shares, len(tokens))
+        return sums, counts, lettered
 
 
 def training_texts(docs: DataFrame, per_language: int) -> DataFrame:
     """About `per_language` labelled texts of each language (all, if it has fewer), picked by hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    shares = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count(F.lit(1))).alias("share"))
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    shares = counts.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).select(
+        "lang", (per_language / F.col("n")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    return labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
 
 
 def learn(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel:
@@ -88,7 +112,7 @@ def learn(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel:
         F.sum("n").alias("n"))
     seen = counts.withColumn("gram", F.lit(False)).unionByName(by_gram.withColumn("gram", F.lit(True)))
     # Bounded by the number of training texts, whatever the size of the corpus.
-    found = seen.where(F.col("n") >= LEAST_SEEN).toPandas()
+    found = seen.where(F.col("n") >= LEAST_SEEN).toArrow().to_pandas()
     counts.unpersist()
 
     languages = sorted(found["lang"].unique())
@@ -129,24 +153,20 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = LanguageModel(**shared.value)
-        # Row of every token met so far in `sums`; row 0 is for tokens without letters.
-        rows: dict[str, int] = {}
-        sums, sizes = [np.zeros(len(model.languages))], [0]
+        # Place of every token met so far in the three arrays; place 0 is for tokens without letters.
+        places: dict[str, int] = {}
+        table, counts, _ = model.token_sums([""])
         for batch in batches:
-            if len(rows) > REMEMBERED_WORDS:
-                rows, sums, sizes = {}, sums[:1], sizes[:1]
+            if len(places) > REMEMBERED_WORDS:
+                places, table, counts = {}, table[:1], counts[:1]
             texts = [(t or "").split() for t in batch.to_pylist()]
-            for token in set().union(*texts).difference(rows):
-                runs = letters_only(token)
-                found = [v for w in runs if (v := model.word(w)) is not None]
-                rows[token] = len(sums) if runs else 0
-                if runs:
-                    sums.append(np.sum(found, axis=0) if found else sums[0])
-                    sizes.append(len(found))
-            table, counts = np.array(sums), np.array(sizes)
+            new = list(set().union(*texts).difference(places))
+            sums, evident, lettered = model.token_sums(new)
+            places.update(zip(new, np.where(lettered, np.arange(len(new)) + len(table), 0).tolist(), strict=True))
+            table, counts = np.vstack([table, sums]), np.concatenate([counts, evident])
             names, scores = [], []
             for tokens in texts:
-                at = np.fromiter(map(rows.__getitem__, tokens), np.int64, len(tokens))
+                at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
                 if not model.languages or not at.any():
                     name, value = UNDETERMINED, 0.0
                 else:
