@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, hilbert_shards, language_id, ngram_join, source_mixing
-from tallyspark.llm.columns import byte_length, read_corpus
+from tallyspark.llm.columns import read_corpus, sent_if_small
 from tallyspark.session import stage
 
 # A document is kept when one language clearly leads; mixed texts have lower scores than plain ones.
@@ -31,16 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    repeated = stage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated_ids")
+    repeated = sent_if_small(stage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated_ids"))
     once = docs.join(repeated, "doc_id", "left_anti").unionByName(
         docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     copies = stage(ngram_join.near_duplicates(docs).where("doc_id != class_id").select("doc_id"), "copies")
-    return once.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return once.join(sent_if_small(copies), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     found = decontamination.contaminated(docs, read_corpus(spark, tables_dir, "benchmark"))
-    return docs.join(stage(found.select("doc_id").distinct(), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    leaked = stage(found.select("doc_id").distinct(), "contaminated")
+    return docs.join(sent_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    sized = docs.withColumn("__size", hilbert_shards.size_class(byte_length(F.col("text")) + 1))
-    return hilbert_shards.shard_along_curve(sized, ["lang", "source", "__size"], ["doc_id"]).drop("__size")
+    return hilbert_shards.write_order(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HELD_OUT_FOLDS = 5
+# Rows of a few numbers that may be sent to all tasks.
+SENT_ROWS = 1_000_000
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -27,3 +29,11 @@ def held_out(doc_id: Column) -> Column:
 def byte_length(text: Column) -> Column:
     """UTF-8 bytes of a text, 0 for null."""
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
+def sent_if_small(rows: DataFrame, most: int = SENT_ROWS) -> DataFrame:
+    """Mark narrow rows for a broadcast join if there are at most `most` of them.
+
+    Counts the rows, so they should be a stored table.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows

@@ -23,8 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import byte_length, read_corpus
-from tallyspark.llm.layout import PART, POSITION, lay_out, running_total
+from tallyspark.llm.columns import byte_length, read_corpus, sent_if_small
+from tallyspark.llm.layout import PART, POSITION, ROW, lay_out, numbered, running_total
 from tallyspark.session import stage
 
 SHARDS = 16
@@ -104,6 +104,18 @@ def size_class(size: Column) -> Column:
     return F.floor(F.log2(size.cast("double")) * 8).cast("int")
 
 
+def write_order(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Whole documents with `shard` and `slot`, one partition per shard, in slot order: ready to be written."""
+    own = [c for c in docs.columns if c not in ("shard", "slot")]
+    held = numbered(docs.select(own), "shard_documents")
+    size = size_class(byte_length(F.col("text")) + 1).alias("size_class")
+    placed = stage(shard_along_curve(
+        held.select(ROW, "doc_id", "lang", "source", size), ["lang", "source", "size_class"], ["doc_id"], shards,
+    ).select(ROW, "shard", "slot"), "shard_places")
+    return held.join(sent_if_small(placed), ROW).select(*own, "shard", "slot").repartitionByRange(
+        shards, "shard").sortWithinPartitions("shard", "slot")
+
+
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's shard by language, source and size, under the equal-rows law."""
     text = F.coalesce("text", F.lit(""))

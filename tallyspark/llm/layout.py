@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from tallyspark.session import stage
 
-PART, POSITION = "__part", "__position"
+PART, POSITION, ROW = "__part", "__position", "__row"
+
+
+def numbered(rows: DataFrame, job: str) -> DataFrame:
+    """The rows, stored with a number each, `ROW`, so that narrow results find their way back to them."""
+    return stage(rows.withColumn(ROW, F.monotonically_increasing_id()), job)
 
 
 def lay_out(rows: DataFrame, order: list[Column], job: str) -> DataFrame:

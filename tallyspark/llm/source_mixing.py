@@ -22,8 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import read_corpus
-from tallyspark.llm.layout import PART, POSITION, lay_out, running_total
+from tallyspark.llm.columns import read_corpus, sent_if_small
+from tallyspark.llm.layout import PART, POSITION, ROW, lay_out, numbered, running_total
 from tallyspark.session import stage
 
 # Weights of the sources in code point order, repeating.
@@ -88,10 +88,12 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed corpus: every document as often as it is taken, in its own columns."""
-    packed = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
-    taken = with_copies(packed, source_targets(packed.select("source", "size")), seed)
-    return taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        *[F.col("row")[c].alias(c) for c in docs.columns])
+    held = numbered(docs, "mix_documents")
+    sizes = stage(held.select(ROW, "doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
+    taken = stage(with_copies(sizes, source_targets(sizes), seed).where("copies > 0").select(
+        ROW, F.col("copies").alias("__copies")), "mix_copies")
+    return held.join(sent_if_small(taken), ROW).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), "__copies")).alias("__copy")).drop("__copy")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
