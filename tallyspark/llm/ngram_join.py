@@ -2,10 +2,11 @@
 
 Texts with the same set of n-grams form one copy class, so copies are joined
 once however many there are. The classes' MinHash signatures are cut into
-bands; classes that agree in a whole band are candidates, and each candidate
-pair is decided on the full n-gram sets. The number of bands and of rows in a
-band follows from the similarity asked for and the share of such pairs that
-must become candidates.
+bands; classes that agree in a whole band meet. A meeting is worth a closer look
+if enough of `SKETCH_BITS` single-bit MinHashes agree, which all but one in a
+million pairs at the threshold pass; pairs that pass are decided on the full
+n-gram sets. The number of bands and of rows in a band follows from the
+similarity asked for and the share of such pairs that must meet.
 
 Results: `class_id` is the smallest doc_id that can be reached over links,
 `n_links` counts the other documents at or above the threshold. A text shorter
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import read_corpus, words
+from tallyspark.llm.columns import read_corpus, sent_if_small, words
 from tallyspark.llm.components import connected_components
 from tallyspark.session import stage
 
@@ -33,7 +34,8 @@ SIMILARITY = 0.8
 # Share of the pairs just at the threshold that must become candidates.
 RECALL = 0.995
 # Of pairs half as similar, no larger share may.
-FALSE_CANDIDATES = 0.08
+FALSE_CANDIDATES = 0.025
+SKETCH_BITS = 128
 
 
 def bands_for(similarity: float, recall: float = RECALL, false_candidates: float = FALSE_CANDIDATES) -> tuple[int, int]:
@@ -44,6 +46,14 @@ def bands_for(similarity: float, recall: float = RECALL, false_candidates: float
             return bands, rows
     raise ValueError(f"no banding separates similarity {similarity}")
 
+SIGNATURE = ("sketch0", "sketch1", "bands")
+
+
+def least_agreeing(similarity: float) -> int:
+    """Sketch bits in which a pair of this similarity agrees, five standard deviations below the mean."""
+    share = (1 + similarity) / 2
+    return math.floor(SKETCH_BITS * share - 5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+
 
 def ngram_set(text: Column, n: int = GRAM_WORDS) -> Column:
     """64-bit hashes of the distinct word n-grams of a text."""
@@ -61,10 +71,11 @@ def ngram_set(text: Column, n: int = GRAM_WORDS) -> Column:
 
 
 def signatures(docs: DataFrame, bands: int, rows: int, n: int = GRAM_WORDS) -> DataFrame:
-    """Per row with words: doc_id, size and two hashes of its n-gram set, and its band keys."""
+    """Per row with words: doc_id, size and two hashes of its n-gram set, its sketch and band keys."""
     draw = np.random.default_rng(20)
-    factors = draw.integers(0, 2**32, bands * rows, dtype=np.uint32) | np.uint32(1)
-    shifts = draw.integers(0, 2**32, bands * rows, dtype=np.uint32)
+    hashes = max(bands * rows, SKETCH_BITS)
+    factors = draw.integers(0, 2**32, hashes, dtype=np.uint32) | np.uint32(1)
+    shifts = draw.integers(0, 2**32, hashes, dtype=np.uint32)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mixer = np.uint64(0x9E3779B97F4A7C15)
@@ -78,43 +89,45 @@ def signatures(docs: DataFrame, bands: int, rows: int, n: int = GRAM_WORDS) -> D
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 once, again = np.add.reduceat(grams, starts), np.bitwise_xor.reduceat(grams * mixer, starts)
                 short = (grams >> np.uint64(32)).astype(np.uint32)
+                least = np.stack([np.minimum.reduceat(short * f + c, starts) for f, c in zip(factors, shifts, strict=True)])
+                bits = np.packbits(least[:SKETCH_BITS].T * np.uint32(0x9E3779B1) >> np.uint32(31), axis=1)
+                sketch = np.ascontiguousarray(bits).view(np.int64)
                 keys = np.empty((len(sizes), bands), np.uint64)
                 for band in range(bands):
                     key = np.full(len(sizes), band, np.uint64)
-                    for row in range(band * rows, (band + 1) * rows):
-                        low = np.minimum.reduceat(short * factors[row] + shifts[row], starts)
+                    for low in least[band * rows:(band + 1) * rows]:
                         key = (key ^ low) * mixer
                         key ^= key >> np.uint64(29)
                     keys[:, band] = key
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array(sizes, pa.int32()), pa.array(once.view(np.int64)),
-                    pa.array(again.view(np.int64)),
+                    pa.array(again.view(np.int64)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64)),
-                ], ["doc_id", "size", "once", "again", "bands"])
+                ], ["doc_id", "size", "once", "again", "sketch0", "sketch1", "bands"])
 
     sets = docs.select("doc_id", ngram_set(F.col("text"), n).alias("grams")).where(F.size("grams") > 0)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return sets.mapInArrow(sign, f"doc_id {id_type}, size int, once long, again long, bands array<long>")
+    return sets.mapInArrow(sign, f"doc_id {id_type}, size int, once long, again long, sketch0 long, sketch1 long, bands array<long>")
 
 
 def copy_classes(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(members, classes) of equal n-gram sets; a class is named by its smallest doc_id."""
     identity = ["size", "once", "again"]
-    one_each = signed.groupBy("doc_id").agg(F.min(F.struct(*identity, "bands")).alias("s")).select("doc_id", "s.*")
+    one_each = signed.groupBy("doc_id").agg(F.min(F.struct(*identity, *SIGNATURE)).alias("s")).select("doc_id", "s.*")
     classes = one_each.groupBy(*identity).agg(
-        F.min("doc_id").alias("copy_id"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("copy_id"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in SIGNATURE])
     classes = stage(classes, "copy_classes")
-    members = one_each.drop("bands").join(classes.drop("bands"), identity).select("doc_id", "copy_id", "copies")
+    members = one_each.drop(*SIGNATURE).join(classes.drop(*SIGNATURE), identity).select("doc_id", "copy_id", "copies")
     return members, classes
 
 
 def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a band and whose set sizes allow the similarity."""
-    banded = classes.select("copy_id", "size", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    crowded = banded.join(shared, "band")
-    a, b = crowded.alias("a"), crowded.alias("b")
+    """Distinct pairs (a, b), a < b, that share a band and whose set sizes and sketches allow the similarity."""
+    banded = classes.select("copy_id", "size", "sketch0", "sketch1", F.explode("bands").alias("band"))
+    a, b = banded.alias("a"), banded.alias("b")
+    differing = sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SIGNATURE[:2])
     return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.copy_id") < F.col("b.copy_id"))
+                  & (differing <= SKETCH_BITS - least_agreeing(similarity))
                   & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size"))).select(
         F.col("a.copy_id").alias("a"), F.col("b.copy_id").alias("b")).distinct()
 
@@ -122,7 +135,7 @@ def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
 def similar_pairs(docs: DataFrame, classes: DataFrame, similarity: float, n: int = GRAM_WORDS) -> DataFrame:
     """Pairs (a, b) of copy classes whose n-gram sets reach the similarity, with it."""
     pairs = stage(candidate_pairs(classes, similarity), "candidate_pairs")
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    named = sent_if_small(stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates"))
     grams = stage(
         docs.select("doc_id", "text").join(named, "doc_id").select("doc_id", ngram_set(F.col("text"), n).alias("grams"))
         .groupBy("doc_id").agg(F.min("grams").alias("grams")), "candidate_grams")
