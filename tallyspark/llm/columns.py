@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HELD_OUT_FOLDS = 5
 # Rows of a few numbers that may be sent to all tasks.
 SENT_ROWS = 1_000_000
+# Texts that a Python task takes apart at once; Arrow batches hold many more.
+TEXTS_AT_ONCE = 256
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -37,3 +41,9 @@ def sent_if_small(rows: DataFrame, most: int = SENT_ROWS) -> DataFrame:
     Counts the rows, so they should be a stored table.
     """
     return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def some_texts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow array, a few at a time; null is empty."""
+    for start in range(0, len(texts), TEXTS_AT_ONCE):
+        yield [t or "" for t in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import held_out, read_corpus
+from tallyspark.llm.columns import held_out, read_corpus, some_texts
 
 UNDETERMINED = "und"
 # Labelled texts to learn from, per language: enough for stable frequencies of
@@ -157,23 +157,23 @@ def language_of(model: LanguageModel, text: Column) -> Column:
         places: dict[str, int] = {}
         table, counts, _ = model.token_sums([""])
         for batch in batches:
-            if len(places) > REMEMBERED_WORDS:
-                places, table, counts = {}, table[:1], counts[:1]
-            texts = [(t or "").split() for t in batch.to_pylist()]
-            new = list(set().union(*texts).difference(places))
-            sums, evident, lettered = model.token_sums(new)
-            places.update(zip(new, np.where(lettered, np.arange(len(new)) + len(table), 0).tolist(), strict=True))
-            table, counts = np.vstack([table, sums]), np.concatenate([counts, evident])
             names, scores = [], []
-            for tokens in texts:
-                at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
-                if not model.languages or not at.any():
+            for some in some_texts(batch):
+                if len(places) > REMEMBERED_WORDS:
+                    places, table, counts = {}, table[:1], counts[:1]
+                texts = [t.split() for t in some]
+                new = list(set().union(*texts).difference(places))
+                sums, evident, lettered = model.token_sums(new)
+                places.update(zip(new, np.where(lettered, np.arange(len(new)) + len(table), 0).tolist(), strict=True))
+                table, counts = np.vstack([table, sums]), np.concatenate([counts, evident])
+                for tokens in texts:
+                    at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
                     name, value = UNDETERMINED, 0.0
-                else:
-                    best, value = best_language(table[at].sum(axis=0), max(int(counts[at].sum()), 1))
-                    name = model.languages[best]
-                names.append(name)
-                scores.append(value)
+                    if model.languages and at.any():
+                        best, value = best_language(table[at].sum(axis=0), max(int(counts[at].sum()), 1))
+                        name = model.languages[best]
+                    names.append(name)
+                    scores.append(value)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                              ["lang", "score"])
 
