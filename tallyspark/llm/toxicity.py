@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import held_out, read_corpus
+from tallyspark.llm.columns import held_out, read_corpus, some_texts
 
 TRAINING_TEXTS = 20_000
 LEXICON_ENTRIES = 400
@@ -174,9 +174,9 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> Tox
     def read_signs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[int, ...]] = {}
         for batch in batches:
+            signs = [found for some in some_texts(batch.column(0)) for found in bare.signs(some, known)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bare.signs(batch.column(0).to_pylist(), known), pa.list_(pa.int32())), batch.column(1)],
-                ["signs", "toxic"])
+                [pa.array(signs, pa.list_(pa.int32())), batch.column(1)], ["signs", "toxic"])
 
     # A few numbers per text, for a bounded number of texts.
     found = texts.mapInArrow(read_signs, "signs array<int>, toxic boolean").toArrow()
@@ -199,7 +199,7 @@ def toxicity_of(model: ToxicityModel | None, text: Column) -> Column:
         model = ToxicityModel(**shared.value)
         known: dict[str, tuple[int, ...]] = {}
         for batch in batches:
-            signs = model.signs([t or "" for t in batch.to_pylist()], known)
+            signs = (found for some in some_texts(batch) for found in model.signs(some, known))
             sums = np.array([model.weights[found].sum() for found in signs]) + model.bias
             yield pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))), pa.float64())
 
