@@ -8,8 +8,8 @@ share of threshold pairs that must meet. Links are counted where two vectors
 meet first, so each counts once, and only counts and one link per vector leave
 a task: results grow with the vectors, not with the pairs in a dense group.
 
-Equal vectors are compared once. A key with more vectors than `BLOCK_VECTORS`
-is cut into blocks that meet pair by pair, each pair in a group of its own.
+Equal vectors are compared once, and a key that gathers very many vectors is
+spread over several tasks.
 
 Results per vec_id: vectors that are null, empty, zero or hold null or
 non-finite components link with nothing, nor do vectors of unlike length.
@@ -20,13 +20,14 @@ an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.cells import Links, across_blocks, count_links, smallest_reached
 from tallyspark.llm.columns import read_corpus
 from tallyspark.llm.components import connected_components
 from tallyspark.session import stage
@@ -34,7 +35,6 @@ from tallyspark.session import stage
 COSINE = 0.95
 RECALL = 0.9995
 KEY_VECTORS = 64
-BLOCK_VECTORS = 2000
 MOST_PLANES = 30
 
 
@@ -72,74 +72,23 @@ def with_keys(vectors: DataFrame, tables: int, planes: int) -> DataFrame:
     return vectors.mapInArrow(sign, f"{fields}, keys array<int>")
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.Table]:
-    """Runs of rows equal in `by`, over batch borders; at most one run is held back."""
-    held: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-        keys = np.stack([held[name].to_numpy() for name in by])
-        ends = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        for start, end in zip([0, *ends[:-1]], ends, strict=False):
-            yield held.slice(start, end - start)
-        held = held.slice(ends[-1]) if len(ends) else held
-    if held is not None and held.num_rows:
-        yield held
-
-
-def links_in(group: pa.Table, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(ids, links, smallest id reached) of a group's vectors that link for the first time here."""
-    group = group.combine_chunks()
-    ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
-    if len(ids) < 2:
-        return ids[:0], ids[:0], ids[:0]
-    rows = matrix(group["vector"].chunk(0), group["width"][0].as_py())
-    linked = rows @ rows.T >= cosine
-    np.fill_diagonal(linked, False)
-    if group["left"][0].as_py() != group["right"][0].as_py():
-        block = group["block"].to_numpy()
-        linked &= block[:, None] != block[None, :]
-    some = np.flatnonzero(linked.any(axis=1))
-    if not len(some):
-        return ids[:0], ids[:0], ids[:0]
-    ids, copies, linked = ids[some], copies[some], linked[np.ix_(some, some)]
-    keys = group["keys"].chunk(0).take(pa.array(some)).flatten().to_numpy().reshape(len(some), -1)
-    for earlier in range(group["table"][0].as_py()):
-        linked &= keys[:, earlier][:, None] != keys[:, earlier][None, :]
-    reached = ids
-    while True:
-        lower = np.minimum(reached, np.where(linked, reached[None, :], np.iinfo(np.int64).max).min(axis=1))
-        if (lower == reached).all():
-            break
-        reached = lower
-    links = linked @ copies
-    own = links > 0
-    return ids[own], links[own], reached[own]
-
-
-def first_links(keyed: DataFrame, cosine: float) -> DataFrame:
-    """(id, links, reached): per vector and meeting place, its links there and the smallest id they lead to."""
-    place = ["table", "width", "key"]
-    placed = keyed.select("*", F.posexplode("keys").alias("table", "key"))
-    crowded = stage(
-        placed.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks"))
-        .where("blocks > 1"), "crowded_keys")
-    cells = (
-        placed.join(crowded, place, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
-    )
-    cell = [*place, "left", "right"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, cell):
-            found = links_in(group, cosine)
-            if len(found[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in found], ["id", "links", "reached"])
+def links_at(cosine: float) -> Callable[[pa.Table], Links | None]:
+    """The links of a cell's vectors that meet here first, at or above `cosine`."""
+    def links_in(cell: pa.Table) -> Links | None:
+        rows = matrix(cell["vector"].chunk(0), cell["width"][0].as_py())
+        linked = (rows @ rows.T >= cosine) & across_blocks(cell)
+        some = np.flatnonzero(linked.any(axis=1))
+        if not len(some):
+            return None
+        ids, copies, linked = cell["id"].to_numpy()[some], cell["copies"].to_numpy()[some], linked[np.ix_(some, some)]
+        keys = cell["keys"].chunk(0).take(pa.array(some)).flatten().to_numpy().reshape(len(some), -1)
+        for earlier in range(cell["table"][0].as_py()):
+            linked &= keys[:, earlier][:, None] != keys[:, earlier][None, :]
+        links = linked @ copies
+        own = links > 0
+        return ids[own], links[own], smallest_reached(linked, ids)[own]
 
-    return cells.select("id", "copies", "vector", "keys", "block", *cell).repartition(*cell).sortWithinPartitions(
-        *cell).mapInArrow(compare, "id long, links long, reached long")
+    return links_in
 
 
 def embedding_groups(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
@@ -151,7 +100,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE, recall: float =
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     tables, planes = tables_for(one_each.count(), cosine, recall)
     keyed = stage(with_keys(distinct.withColumn("width", F.size("vector")), tables, planes), "keyed_vectors")
-    found = stage(first_links(keyed, cosine), "first_links")
+    placed = keyed.select("id", "copies", "vector", "keys", "width", F.posexplode("keys").alias("table", "key"))
+    found = stage(count_links(placed, ["table", "width", "key"], links_at(cosine)), "links")
     groups = connected_components(found.select("id", "reached"))
     of_distinct = (
         keyed.select("id", "vector", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")

@@ -2,29 +2,34 @@
 
 Texts with the same set of n-grams form one copy class, so copies are joined
 once however many there are. The classes' MinHash signatures are cut into
-bands; classes that agree in a whole band meet. A meeting is worth a closer look
-if enough of `SKETCH_BITS` single-bit MinHashes agree, which all but one in a
-million pairs at the threshold pass; pairs that pass are decided on the full
-n-gram sets. The number of bands and of rows in a band follows from the
-similarity asked for and the share of such pairs that must meet.
+bands, and classes that agree in a whole band belong to one neighbourhood. The
+number of bands and of rows in a band follows from the similarity asked for
+and the share of such pairs that must meet.
+
+Inside a neighbourhood, pairs are decided on the full n-gram sets, unless too
+few of `SKETCH_BITS` single-bit MinHashes agree, which happens to one in a
+million pairs at the threshold. Only the number of links and one link per text
+leave a task, so results grow with the texts and not with the pairs of a
+large group of near copies, and large neighbourhoods are spread over tasks.
 
 Results: `class_id` is the smallest doc_id that can be reached over links,
 `n_links` counts the other documents at or above the threshold. A text shorter
 than n words is one n-gram; texts without words (also null) link with
-nothing. Rows that share a doc_id count as one document, the one whose n-gram
-set has the lowest hash. An empty table gives an empty result.
+nothing. Rows that share a doc_id count as one document, the one with the
+fewest n-grams. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.cells import Links, across_blocks, count_links, smallest_reached
 from tallyspark.llm.columns import read_corpus, sent_if_small, words
 from tallyspark.llm.components import connected_components
 from tallyspark.session import stage
@@ -121,52 +126,77 @@ def copy_classes(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, classes
 
 
-def candidate_pairs(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, that share a band and whose set sizes and sketches allow the similarity."""
-    banded = classes.select("copy_id", "size", "sketch0", "sketch1", F.explode("bands").alias("band"))
-    a, b = banded.alias("a"), banded.alias("b")
-    differing = sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in SIGNATURE[:2])
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.copy_id") < F.col("b.copy_id"))
-                  & (differing <= SKETCH_BITS - least_agreeing(similarity))
-                  & (F.least("a.size", "b.size") >= similarity * F.greatest("a.size", "b.size"))).select(
-        F.col("a.copy_id").alias("a"), F.col("b.copy_id").alias("b")).distinct()
-
-
-def similar_pairs(docs: DataFrame, classes: DataFrame, similarity: float, n: int = GRAM_WORDS) -> DataFrame:
-    """Pairs (a, b) of copy classes whose n-gram sets reach the similarity, with it."""
-    pairs = stage(candidate_pairs(classes, similarity), "candidate_pairs")
-    named = sent_if_small(stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates"))
-    grams = stage(
-        docs.select("doc_id", "text").join(named, "doc_id").select("doc_id", ngram_set(F.col("text"), n).alias("grams"))
-        .groupBy("doc_id").agg(F.min("grams").alias("grams")), "candidate_grams")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return (
-        pairs.join(grams.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
-        .join(grams.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b")
-        .select("a", "b", (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= similarity)
-    )
+def neighbourhoods(classes: DataFrame) -> DataFrame:
+    """(copy_id, neighbourhood) of the classes that share a band with another."""
+    banded = classes.select("copy_id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("copy_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    spokes = banded.join(shared, "band").where("copy_id != hub").select("copy_id", "hub").distinct()
+    return connected_components(spokes).select(
+        F.col("node").alias("copy_id"), F.col("component").alias("neighbourhood"))
+
+
+def shared_grams(sets: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every two sets of n-gram hashes."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    twice = seen[column] > 1
+    owners, column = owners[twice], np.unique(column[twice], return_inverse=True)[1]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    owners, column = owners[order], column[order]
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        here = slice(*np.searchsorted(column, [start, start + 4096]))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owners[here], column[here] - start] = 1
+        shared += holds @ holds.T
+    return shared
+
+
+def links_at(similarity: float) -> Callable[[pa.Table], Links | None]:
+    """The links between a cell's texts at or above the similarity."""
+    least = least_agreeing(similarity)
+
+    def links_in(cell: pa.Table) -> Links | None:
+        ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
+        close = across_blocks(cell)
+        differing = sum(np.bitwise_count((s := cell[name].to_numpy().view(np.uint64))[:, None] ^ s[None, :]).astype(np.int16)
+                        for name in SIGNATURE[:2])
+        close &= differing <= SKETCH_BITS - least
+        sets, sizes = cell["grams"].chunk(0), cell["size"].to_numpy().astype(np.float32)
+        clusters = smallest_reached(close, ids)
+        found = []
+        for cluster in np.unique(clusters[close.any(axis=1)]):
+            rows = np.flatnonzero(clusters == cluster)
+            shared = shared_grams([sets[int(r)].values.to_numpy() for r in rows])
+            union = sizes[rows][:, None] + sizes[rows][None, :] - shared
+            linked = (shared >= np.float32(similarity) * union) & close[np.ix_(rows, rows)]
+            own = linked.any(axis=1)
+            found.append((ids[rows][own], (linked @ copies[rows])[own], smallest_reached(linked, ids[rows])[own]))
+        return tuple(map(np.concatenate, zip(*found, strict=True))) if found else None
+
+    return links_in
 
 
 def near_duplicates(
     docs: DataFrame, similarity: float = SIMILARITY, n: int = GRAM_WORDS, recall: float = RECALL
 ) -> DataFrame:
-    """Per document: doc_id, class_id and n_links. Reads doc_id and text."""
+    """Per document: doc_id, class_id and n_links. Reads doc_id (a whole number) and text."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = stage(signatures(docs, *bands_for(similarity, recall), n), "signatures")
     members, classes = copy_classes(signed)
-    links = stage(similar_pairs(docs, classes, similarity, n), "similar_pairs")
-    copies = classes.select("copy_id", "copies")
-    reached = (
-        links.select(F.col("a").alias("of"), F.col("b").alias("copy_id"))
-        .unionByName(links.select(F.col("b").alias("of"), F.col("a").alias("copy_id")))
-        .join(copies, "copy_id").groupBy(F.col("of").alias("copy_id")).agg(F.sum("copies").alias("others"))
-    )
-    groups = connected_components(links.select("a", "b")).withColumnRenamed("node", "copy_id")
+    near = stage(
+        classes.join(neighbourhoods(classes), "copy_id").select(
+            F.col("copy_id").alias("doc_id"), "neighbourhood", "copies", "size", *SIGNATURE[:2]), "near_texts")
+    grams = docs.join(sent_if_small(near), "doc_id").withColumn("grams", ngram_set(F.col("text"), n))
+    texts = grams.where(F.size("grams") == F.col("size")).dropDuplicates(["doc_id"]).select(
+        F.col("doc_id").alias("id"), "neighbourhood", "copies", "size", *SIGNATURE[:2], "grams")
+    links = stage(count_links(stage(texts, "near_grams"), ["neighbourhood"], links_at(similarity)), "links")
+    reached = links.groupBy(F.col("id").alias("copy_id")).agg(F.sum("links").alias("others"))
+    groups = connected_components(links.select("id", "reached")).withColumnRenamed("node", "copy_id")
     found = members.join(reached, "copy_id", "left").join(groups, "copy_id", "left").select(
         "doc_id", F.coalesce("component", "copy_id").alias("class_id"),
         (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
-    ids = docs.select("doc_id").distinct()
-    return ids.join(found, "doc_id", "left").select(
+    return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
