@@ -61,6 +61,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _file_system(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as a parquet table under the shared folder and read it back.
 
