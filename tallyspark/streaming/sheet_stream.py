@@ -12,13 +12,13 @@ with overwrite. A batch replayed after a crash rewrites the same folders,
 and the dedupe reads only batches before N, so nothing is lost or doubled.
 
 Dedupe state is the lines table itself rather than a state store: lines are
-partitioned by sale month, the anti-join carries the month, and dynamic
-partition pruning limits the scan to the months present in the batch. Late
-lines, dated long before they land, are simply lines of an older month.
+partitioned by sale month, and a batch reads only the partitions of the months
+it has lines for. Late lines, dated long before they land, are simply lines of
+an older month.
 
-Monthly revenue per branch is kept up to date from per-batch deltas of the
-newly appended lines (one row per month and branch per batch), so a late
-line corrects its own month however late it arrives.
+Monthly revenue per branch is the sum of per-batch deltas of the newly appended
+lines (one row per month and branch per batch), so a late line corrects its own
+month however late it arrives, and readers never meet a table being rewritten.
 """
 
 from __future__ import annotations
@@ -28,13 +28,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from tallyspark.functions.dates import is_bad_date, parse_sheet_date, year_month
 from tallyspark.operators.keys import null_safe_join_condition
-from tallyspark.schemas import SHEET_COLUMNS, SHEET_ROWS
+from tallyspark.schemas import SHEET_COLUMNS, SHEET_FIELDS, SHEET_ROWS
 from tallyspark.session import path_exists
 
 LINE_COLUMNS = SHEET_COLUMNS
+STORED_LINES = StructType(
+    [StructField(f.name, DateType() if f.name == "sale_date" else f.dataType) for f in SHEET_FIELDS]
+    + [StructField("batch_id", LongType()), StructField("sale_month", StringType())])
+STORED_DELTAS = StructType([
+    StructField("year_month", StringType()), StructField("branch_name", StringType()),
+    StructField("revenue", DecimalType(22, 2)), StructField("lines", LongType()), StructField("batch_id", LongType())])
 
 
 def clean_stream_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -77,33 +84,30 @@ class SheetStream:
     def deltas_path(self) -> str:
         return os.path.join(self.output_dir, "monthly_deltas")
 
-    @property
-    def monthly_path(self) -> str:
-        return os.path.join(self.output_dir, "monthly_revenue")
-
     @property
     def checkpoint_path(self) -> str:
         return os.path.join(self.output_dir, "_checkpoint")
 
     # -- reading ---------------------------------------------------------
 
-    def _lines_before(self, batch_id: int) -> DataFrame | None:
-        if not path_exists(self.spark, self.lines_path):
-            return None
-        existing = self.spark.read.parquet(self.lines_path)
-        return existing.where(F.col("batch_id") < batch_id)
+    def _table(self, path: str, schema: StructType) -> DataFrame:
+        """A table of batch folders as it is now; empty before the first batch and after batches without rows."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def lines(self) -> DataFrame:
         """The clean lines table as it is now."""
-        if not path_exists(self.spark, self.lines_path):
-            return self.spark.createDataFrame([], SHEET_ROWS).select(*LINE_COLUMNS).withColumn(
-                "sale_date", F.col("sale_date").cast("date"))
-        return self.spark.read.parquet(self.lines_path).select(*LINE_COLUMNS)
+        return self._table(self.lines_path, STORED_LINES).select(*LINE_COLUMNS)
+
+    def lines_of_months(self, months: list[str], before_batch: int) -> DataFrame:
+        """The lines of some sale months that earlier batches added; reads no other month."""
+        return self._table(self.lines_path, STORED_LINES).where(
+            (F.col("batch_id") < before_batch) & F.col("sale_month").isin(months)).select(*LINE_COLUMNS)
 
     def monthly_revenue(self) -> DataFrame:
         """Revenue and lines per (year_month, branch_name), from every batch's delta."""
-        deltas = self.spark.read.parquet(self.deltas_path)
-        return deltas.groupBy("year_month", "branch_name").agg(
+        return self._table(self.deltas_path, STORED_DELTAS).groupBy("year_month", "branch_name").agg(
             F.sum("revenue").cast("decimal(22,2)").alias("revenue"), F.sum("lines").cast("long").alias("lines")
         )
 
@@ -113,20 +117,20 @@ class SheetStream:
         clean, rejected = clean_stream_lines(batch)
         rejected.write.mode("overwrite").parquet(os.path.join(self.rejects_path, f"batch_id={batch_id}"))
         fresh = clean.dropDuplicates(LINE_COLUMNS).withColumn("sale_month", year_month(F.col("sale_date")))
-        existing = self._lines_before(batch_id)
-        if existing is not None:
-            seen = existing.select(*LINE_COLUMNS, "sale_month")
-            cond = null_safe_join_condition(fresh, seen, LINE_COLUMNS) & (fresh["sale_month"] == seen["sale_month"])
-            fresh = fresh.join(seen, cond, "left_anti")
+        fresh = fresh.persist()
+        # A batch holds few sale months; as literals they prune the partitions of the lines table.
+        months = [r["sale_month"] for r in fresh.select("sale_month").distinct().collect()]
+        seen = self.lines_of_months(months, batch_id)
+        new = fresh.join(seen, null_safe_join_condition(fresh, seen, LINE_COLUMNS), "left_anti")
         target = os.path.join(self.lines_path, f"batch_id={batch_id}")
-        fresh.write.mode("overwrite").partitionBy("sale_month").parquet(target)
-        appended = self.spark.read.parquet(target)
+        new.write.mode("overwrite").partitionBy("sale_month").parquet(target)
+        fresh.unpersist()
+
+        appended = self._table(target, STORED_LINES)
         delta = appended.groupBy(F.col("sale_month").alias("year_month"), "branch_name").agg(
-            F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("lines")
+            F.sum("total_price").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("lines")
         )
         delta.write.mode("overwrite").parquet(os.path.join(self.deltas_path, f"batch_id={batch_id}"))
-        # The results table holds one row per month and branch: rewrite it whole.
-        self.monthly_revenue().write.mode("overwrite").parquet(self.monthly_path)
 
     # -- running -----------------------------------------------------------
 
