@@ -109,7 +109,7 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
     return belief
 
 
-def fit_linear(signs: np.ndarray, belief: np.ndarray, penalty: float = 1.0, steps: int = 25) -> tuple[np.ndarray, float]:
+def fit_linear(signs: np.ndarray, belief: np.ndarray, penalty: float = 0.3, steps: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton's method; returns weights and bias."""
     inputs = np.hstack([signs, np.ones((len(signs), 1), signs.dtype)]).astype(np.float64)
     ridge = np.full(inputs.shape[1], penalty)
