@@ -15,9 +15,8 @@ attributes (`category`, `brand`, `product_name`, `salesperson`,
 from the stored date table still has its period.
 
 Slicers: a value list (exact membership; `None` in the list also keeps
-nulls), or for `sale_date` a `(from, to)` date range. The date slicer
-selects output periods of time measures; it never cuts the history they
-look back on.
+nulls), or for `sale_date` a `(from, to)` date range. Date slicers pick the days
+that a time measure is asked for; they never cut the history it looks back on.
 
 Every aggregate runs on fact lines with only the dimensions it needs joined;
 results are bounded by the number of groups, and ranks are computed per
@@ -26,16 +25,17 @@ partition of the remaining grouping columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.dates import month_index
+from tallyspark.functions.dates import month_index, shift_keep_month_end
 from tallyspark.functions.numeric import ratio
 from tallyspark.operators.star import ATTRIBUTE_HOME, Star, attach
+from tallyspark.operators.time_intel import calendar
 
 DATE_PARTS = ("year", "quarter", "month")
 DATE_COLUMNS = ("sale_date",) + DATE_PARTS
@@ -72,7 +72,7 @@ def _slicer_condition(col: str, slicer: Slicer) -> Column:
     cond = c.isin(*values) if values else F.lit(False)
     if any(v is None for v in slicer):
         cond = cond | c.isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 class MeasureEngine:
@@ -140,113 +140,76 @@ class MeasureEngine:
         g = self._agg(ctx, F.sum("quantity").alias("u"), F.count_distinct("invoice_id").alias("n"))
         return g.select(*ctx.by, ratio(F.col("u"), F.col("n")).alias("avg_basket_size"))
 
-    # -- time intelligence (month grain: `by` holds year and month; the
-    #    to-date measures also take day grain: `by` holds sale_date) ---------
+    # -- time intelligence: any date columns in `by`, or none -----------------
 
-    def _monthly(self, ctx: Context) -> tuple[DataFrame, list[str], tuple | None]:
-        """Monthly revenue with date slicers removed, keyed by other `by` columns + mi."""
-        if not {"year", "month"} <= set(ctx.by):
-            raise ValueError("time measures need year and month in the grouping")
+    def _visible_days(self, ctx: Context) -> tuple[DataFrame, list[str]]:
+        """The calendar days that pass the date slicers, with the date columns that group them."""
+        days = calendar(self.star.fact_sales).select(F.col("date_key").alias("sale_date"), *DATE_PARTS)
+        for col in DATE_COLUMNS:
+            if col in ctx.filters:
+                days = days.where(_slicer_condition(col, ctx.filters[col]))
+        return days, [c for c in ctx.by if c in DATE_COLUMNS]
+
+    def _daily_history(self, ctx: Context) -> tuple[DataFrame, list[str]]:
+        """Revenue per other grouping column and `day`, past all date slicers."""
         others = [c for c in ctx.by if c not in DATE_COLUMNS]
-        base = self.lines(ctx.without_dates(), extra=["year", "month"])
-        m = base.groupBy(*others, "year", "month").agg(F.sum("total_price").alias("revenue"))
-        m = m.withColumn("mi", month_index(F.col("year"), F.col("month")))
-        return m, others, ctx.filters.get("sale_date")
+        daily = self.lines(ctx.without_dates()).groupBy(*others, F.col("sale_date").alias("day")).agg(
+            F.sum("total_price").alias("revenue"))
+        return daily, others
 
-    @staticmethod
-    def _select_periods(df: DataFrame, date_slicer) -> DataFrame:
-        if date_slicer is None:
-            return df
-        lo, hi = date_slicer
-        start = F.trunc(F.lit(str(lo)).cast("date"), "month")
-        month_start = F.make_date(F.col("year"), F.col("month"), F.lit(1))
-        return df.where((month_start >= start) & (month_start <= F.lit(str(hi)).cast("date")))
-
-    def _with_period(self, df: DataFrame) -> DataFrame:
-        """year and month of a month index, kept inside the calendar's whole years."""
-        fact = self.star.fact_sales
-        first = fact.select(F.year(F.min("sale_date"))).scalar()
-        last = fact.select(F.year(F.max("sale_date"))).scalar()
-        out = df.withColumn("year", F.floor(F.col("mi") / 12).cast("int")).withColumn(
-            "month", (F.col("mi") % 12 + 1).cast("int"))
-        return out.where(F.col("year").between(first, last))
+    def _sum_visible(self, ctx: Context, name: str, years_later: int = 0) -> DataFrame:
+        """Revenue of each group's visible days, or of the days so many years before them.
+
+        A leap day counts for 28 February of the years without one.
+        """
+        days, dates = self._visible_days(ctx)
+        daily, others = self._daily_history(ctx)
+        moved = daily.withColumn("sale_date", F.add_months("day", 12 * years_later))
+        return moved.join(days, "sale_date").groupBy(*others, *dates).agg(
+            F.sum("revenue").cast(MONEY_SUM).alias(name)).where(F.col(name).isNotNull())
 
     def revenue_ly(self, ctx: Context) -> DataFrame:
-        m, others, ds = self._monthly(ctx)
-        ly = m.select(*others, (F.col("mi") + 12).alias("mi"), F.col("revenue").alias("revenue_ly"))
-        out = self._with_period(ly).select(*others, "year", "month", F.col("revenue_ly").cast(MONEY_SUM))
-        return self._select_periods(out, ds).select(*ctx.by, "revenue_ly")
+        return self._sum_visible(ctx, "revenue_ly", 1).select(*ctx.by, "revenue_ly")
 
     def revenue_yoy(self, ctx: Context) -> DataFrame:
-        m, others, ds = self._monthly(ctx)
-        cur = m.select(*others, "mi", "revenue")
-        ly = m.select(*others, (F.col("mi") + 12).alias("mi"), F.col("revenue").alias("revenue_ly"))
-        both = self._join_back(ly, cur, [*others, "mi"], "left")
-        yoy = F.try_divide(F.coalesce(F.col("revenue"), F.lit(0)).cast("double") - F.col("revenue_ly").cast("double"),
-                           F.col("revenue_ly").cast("double"))
-        out = self._with_period(both.select(*others, "mi", yoy.alias("revenue_yoy"))).where(
-            F.col("revenue_yoy").isNotNull())
-        return self._select_periods(out, ds).select(*ctx.by, "revenue_yoy")
-
-    def _to_date_daily(self, ctx: Context, unit: str, name: str) -> DataFrame:
-        """To-date revenue at day grain (`sale_date` in the grouping).
-
-        Daily totals per group are laid on a spine from the group's first sale
-        day of each year to 31 December (at most 366 rows per group and year),
-        and summed cumulatively inside the month, quarter or year.
+        last = self._sum_visible(ctx, "revenue_ly", 1)
+        both = self._join_back(last, self._sum_visible(ctx, "revenue"), ctx.by, "left")
+        ly = F.col("revenue_ly").cast("double")
+        change = F.try_divide(F.coalesce(F.col("revenue"), F.lit(0)).cast("double") - ly, ly)
+        return both.select(*ctx.by, change.alias("revenue_yoy")).where(F.col("revenue_yoy").isNotNull())
+
+    def _sum_to_last_day(self, ctx: Context, name: str, months: int, start: Callable[[Column], Column]) -> DataFrame:
+        """Revenue from `start(last)` through the last visible day of each group.
+
+        `start` must lie in one of the `months` months that end with the last
+        day's; days meet the last days they may count for by month, so no
+        day is compared with all periods.
         """
-        others = [c for c in ctx.by if c not in DATE_COLUMNS]
-        base = self.lines(ctx.without_dates())
-        daily = base.groupBy(*others, "sale_date").agg(F.sum("total_price").alias("revenue"))
-        firsts = daily.groupBy(*others, F.year("sale_date").alias("year")).agg(F.min("sale_date").alias("first"))
-        spine = firsts.select(
-            *others, "year",
-            F.explode(F.sequence(F.col("first"), F.make_date(F.col("year"), F.lit(12), F.lit(31)))).alias("sale_date"),
+        days, dates = self._visible_days(ctx)
+        daily, others = self._daily_history(ctx)
+        last = days.groupBy(*dates).agg(F.max("sale_date").alias("last")).where(F.col("last").isNotNull()).withColumn(
+            "mi", month_index(F.year("last"), F.month("last")))
+        ahead = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+        spread = daily.select("*", ahead.alias("ahead")).withColumn(
+            "mi", month_index(F.year("day"), F.month("day")) + F.col("ahead"))
+        return (
+            spread.join(last, "mi").where(F.col("day").between(start(F.col("last")), F.col("last")))
+            .groupBy(*others, *dates).agg(F.sum("revenue").cast(MONEY_SUM).alias(name))
+            .where(F.col(name).isNotNull()).select(*ctx.by, name)
         )
-        filled = self._join_back(spine, daily, [*others, "sale_date"], "left")
-        filled = filled.withColumns({"month": F.month("sale_date"), "quarter": F.quarter("sale_date")})
-        part = {"month": ["year", "month"], "quarter": ["year", "quarter"], "year": ["year"]}[unit]
-        w = Window.partitionBy(*others, *part).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, 0)
-        out = filled.select(*others, "sale_date", "year", "quarter", "month",
-                            F.sum("revenue").over(w).cast(MONEY_SUM).alias(name))
-        out = out.where(F.col(name).isNotNull())
-        ds = ctx.filters.get("sale_date")
-        if ds is not None:
-            out = out.where(_slicer_condition("sale_date", ds))
-        return out.select(*ctx.by, name)
-
-    def _to_date(self, ctx: Context, unit: str, name: str) -> DataFrame:
-        if "sale_date" in ctx.by:
-            return self._to_date_daily(ctx, unit, name)
-        m, others, ds = self._monthly(ctx)
-        # Months from each group's first sale in a year to December hold a year-to-date value.
-        firsts = m.groupBy(*others, "year").agg(F.min("month").alias("first"))
-        spine = firsts.select(*others, "year", F.explode(F.sequence(F.col("first"), F.lit(12))).alias("month"))
-        spine = spine.withColumn("mi", month_index(F.col("year"), F.col("month")))
-        filled = self._join_back(spine, m.select(*others, "mi", "revenue"), [*others, "mi"], "left")
-        part = {"month": ["year", "month"], "quarter": ["year", "quarter"], "year": ["year"]}[unit]
-        filled = filled.withColumn("quarter", F.floor((F.col("month") - 1) / 3) + 1)
-        w = Window.partitionBy(*others, *part).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
-        out = filled.select(*others, "year", "month", F.sum("revenue").over(w).cast(MONEY_SUM).alias(name))
-        out = out.where(F.col(name).isNotNull())
-        return self._select_periods(out, ds).select(*ctx.by, name)
 
     def revenue_mtd(self, ctx: Context) -> DataFrame:
-        return self._to_date(ctx, "month", "revenue_mtd")
+        return self._sum_to_last_day(ctx, "revenue_mtd", 1, lambda last: F.trunc(last, "month"))
 
     def revenue_qtd(self, ctx: Context) -> DataFrame:
-        return self._to_date(ctx, "quarter", "revenue_qtd")
+        return self._sum_to_last_day(ctx, "revenue_qtd", 3, lambda last: F.trunc(last, "quarter"))
 
     def revenue_ytd(self, ctx: Context) -> DataFrame:
-        return self._to_date(ctx, "year", "revenue_ytd")
+        return self._sum_to_last_day(ctx, "revenue_ytd", 12, lambda last: F.trunc(last, "year"))
 
     def rolling_3m_revenue(self, ctx: Context) -> DataFrame:
-        m, others, ds = self._monthly(ctx)
-        spread = m.select(*others, "mi", "revenue", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("k"))
-        sums = spread.groupBy(*others, (F.col("mi") + F.col("k")).alias("mi")).agg(
-            F.sum("revenue").cast(MONEY_SUM).alias("rolling_3m_revenue"))
-        out = self._with_period(sums)
-        return self._select_periods(out, ds).select(*ctx.by, "rolling_3m_revenue")
+        return self._sum_to_last_day(
+            ctx, "rolling_3m_revenue", 4, lambda last: F.date_add(shift_keep_month_end(last, -3), 1))
 
     # -- ranking and contribution ------------------------------------------
 
@@ -265,7 +228,13 @@ class MeasureEngine:
         reduced = ctx.remove(member)
         others = list(reduced.by)
         table = ATTRIBUTE_HOME[member]
-        names = self.star.table(table).where(F.col(member).isNotNull()).select(member).distinct()
+        members = self.star.table(table).where(F.col(member).isNotNull())
+        names = members.select(member).distinct()
+        # Every name is ranked; those that the dimension's own slicers leave out are not listed.
+        listed = members
+        for col, slicer in ctx.filters.items():
+            if ATTRIBUTE_HOME.get(col) == table:
+                listed = listed.where(_slicer_condition(col, slicer))
         rev = (
             self.lines(reduced, extra=[member]).where(F.col(member).isNotNull())
             .groupBy(*others, member).agg(F.sum("total_price").alias("r"))
@@ -281,9 +250,7 @@ class MeasureEngine:
             unsold = n_names - F.count(F.lit(1)).over(group)
             rank = F.rank().over(w) + F.when(F.col("r") < 0, unsold).otherwise(F.lit(0))
             ranked = rev.select(*others, member, rank.cast("int").alias(name))
-        if member in ctx.filters:
-            ranked = ranked.where(_slicer_condition(member, ctx.filters[member]))
-        return ranked.select(*ctx.by, name)
+        return ranked.join(listed.select(member).distinct(), member, "left_semi").select(*ctx.by, name)
 
     def product_rank(self, ctx: Context) -> DataFrame:
         return self._rank_over(ctx, "product_name", "product_rank")
@@ -325,9 +292,9 @@ class MeasureEngine:
 
     def cash_sales_pct(self, ctx: Context, cash_label: str = "Cash") -> DataFrame:
         total = self._agg(ctx, F.sum("total_price").alias("t"))
-        cash_ctx = ctx.replace("payment_method", [cash_label])
+        cash_ctx = ctx.remove("payment_method").replace("payment_method", [cash_label])
         cash = self._agg(cash_ctx, F.sum("total_price").alias("c"))
-        joined = self._join_back(total, cash, list(ctx.by), "left")
+        joined = self._join_back(total, cash, list(cash_ctx.by), "left")
         return joined.select(*ctx.by, ratio(F.col("c"), F.col("t")).alias("cash_sales_pct"))
 
     def evaluate(self, measure: str, ctx: Context) -> DataFrame:
