@@ -216,3 +216,17 @@ UNION ALL SELECT * FROM (SELECT 'top_products', label, value, NULL,
 UNION ALL SELECT * FROM (SELECT 'top_customers', label, value, NULL,
                          CAST(row_number() OVER (ORDER BY value DESC, label) AS INTEGER) AS rk FROM u) WHERE rk <= 10
 """
+
+
+def kpi_card_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four headline cards as the dashboard prints them, over all orders."""
+    totals = read_order_sheet(spark, tables_dir).agg(
+        F.sum("amount").alias("Total Sales"), F.sum("profit").alias("Total Profit"),
+        F.count_distinct("order_id").alias("Total Orders"), F.count_distinct("cust_name").alias("Total Customers"))
+
+    def card(name: str) -> Column:
+        whole = F.bround(F.coalesce(F.col(name), F.lit(0)).cast("decimal(38,4)"), 0).cast("decimal(38,0)")
+        sign = "$" if name in ("Total Sales", "Total Profit") else ""
+        return F.struct(F.lit(name).alias("card"), F.concat(F.lit(sign), F.format_number(whole, 0)).alias("label"))
+
+    return totals.select(F.inline(F.array(*[card(c) for c in totals.columns])))

@@ -8,12 +8,15 @@ time. `revenue_forecast` projects monthly revenue from the warehouse history.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.measures import Context, MeasureEngine
+from tallyspark.operators.measures import MONEY_SUM, Context, MeasureEngine
 from tallyspark.operators.star import open_star
 from tallyspark.operators import time_intel
+from tallyspark.session import stage
 
 # (measure, grouping, slicers) of the standard report pages.
 PACK = [
@@ -65,12 +68,106 @@ def live_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     appended or rewritten since the previous call are included.
     """
     engine = MeasureEngine(open_star(spark, tables_dir))
-    ctx = Context(("category", "year", "month"))
-    rev = engine.total_revenue(ctx)
-    inv = engine.invoice_count(ctx)
-    units = engine.total_units(ctx)
-    keys = ["category", "year", "month"]
-    return MeasureEngine._join_back(MeasureEngine._join_back(rev, inv, keys), units, keys)
+    by = ("category", "year", "month")
+    return engine.lines(Context(by)).groupBy(*by).agg(
+        F.sum("total_price").cast(MONEY_SUM).alias("total_revenue"),
+        F.count_distinct("invoice_id").cast("long").alias("invoice_count"),
+        F.sum("quantity").cast("long").alias("total_units"),
+    )
+
+
+def side_by_side(engine: MeasureEngine, ctx: Context, columns: dict[str, str]) -> DataFrame:
+    """Several measures of one context as columns; groups in which all are null have no row.
+
+    `columns` maps measure names to column names.
+    """
+    parts = [engine.evaluate(m, ctx).withColumnRenamed(m, c) for m, c in columns.items()]
+    long = None
+    for name, part in zip(columns.values(), parts, strict=True):
+        row = part.select(*ctx.by, *[(F.col(c) if c == name else F.lit(None).cast(parts[i].schema[c].dataType)).alias(c)
+                                     for i, c in enumerate(columns.values())])
+        long = row if long is None else long.unionByName(row)
+    # At most one part has a value for a group and column.
+    return long.groupBy(*ctx.by).agg(*[F.max(c).alias(c) for c in columns.values()]).dropna("all", subset=list(columns.values()))
+
+
+TO_DATE = {"revenue_mtd": "mtd", "revenue_qtd": "qtd", "revenue_ytd": "ytd"}
+
+
+def revenue_to_date_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month, quarter and year to date of laptops, accessories and uncategorised products, day by day."""
+    ctx = Context(("category", "sale_date"), {"category": ["Laptop", "Accessories", None]})
+    found = side_by_side(MeasureEngine(open_star(spark, tables_dir)), ctx, TO_DATE)
+    return found.where("ytd IS NOT NULL").withColumnRenamed("sale_date", "date_key")
+
+
+REVENUE_TO_DATE_BY_CATEGORY_SQL = """
+WITH f AS (SELECT p.category, s.sale_date, s.total_price FROM fact_sales s LEFT JOIN dim_product p USING (product_id)
+           WHERE p.category IN ('Laptop', 'Accessories') OR p.category IS NULL),
+span AS (SELECT date_trunc('year', min(sale_date)) AS lo, date_trunc('year', max(sale_date)) + INTERVAL 1 YEAR - INTERVAL 1 DAY AS hi FROM fact_sales),
+cal AS (SELECT CAST(d AS DATE) AS date_key FROM span, unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS u(d))
+SELECT category, date_key,
+       CAST(sum(total_price) FILTER (sale_date >= date_trunc('month', date_key)) AS DECIMAL(22,2)) AS mtd,
+       CAST(sum(total_price) FILTER (sale_date >= date_trunc('quarter', date_key)) AS DECIMAL(22,2)) AS qtd,
+       CAST(sum(total_price) AS DECIMAL(22,2)) AS ytd
+FROM cal JOIN f ON sale_date BETWEEN date_trunc('year', date_key) AND date_key GROUP BY ALL
+"""
+
+
+TREND_CARD = {"total_revenue": "revenue", "revenue_ly": "revenue_ly", "revenue_yoy": "yoy", **TO_DATE,
+              "rolling_3m_revenue": "rolling_3m"}
+
+
+def trend_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trend measures as cards: one for the whole calendar, each year and each quarter."""
+    star = open_star(spark, tables_dir)
+    # All cards read the same daily totals, so the fact is scanned once.
+    daily = stage(star.fact_sales.groupBy("sale_date").agg(F.sum("total_price").alias("total_price")), "daily_sales")
+    engine = MeasureEngine(replace(star, fact_sales=daily))
+    cards = None
+    for by in ((), ("year",), ("year", "quarter")):
+        card = side_by_side(engine, Context(by), TREND_CARD)
+        periods = [F.col(c) if c in by else F.lit(None).cast("int").alias(c) for c in ("year", "quarter")]
+        card = card.select(*periods, *TREND_CARD.values())
+        cards = card if cards is None else cards.unionByName(card)
+    return cards
+
+
+TREND_CARDS_SQL = """
+WITH span AS (SELECT year(min(sale_date)) AS a, year(max(sale_date)) AS b FROM fact_sales),
+years AS (SELECT unnest(generate_series(a, b)) AS y FROM span),
+periods AS (
+  SELECT NULL AS year, NULL AS quarter, make_date(a, 1, 1) AS lo, make_date(b, 12, 31) AS hi FROM span
+  UNION ALL SELECT y, NULL, make_date(y, 1, 1), make_date(y, 12, 31) FROM years
+  UNION ALL SELECT y, q, make_date(y, 3 * q - 2, 1), last_day(make_date(y, 3 * q, 1)) FROM years, unnest([1, 2, 3, 4]) AS u(q)),
+sums AS (
+  SELECT year, quarter,
+    sum(total_price) FILTER (sale_date BETWEEN lo AND hi) AS revenue,
+    sum(total_price) FILTER (sale_date BETWEEN lo - INTERVAL 1 YEAR AND last_day(CAST(hi - INTERVAL 1 YEAR AS DATE))) AS revenue_ly,
+    sum(total_price) FILTER (sale_date BETWEEN date_trunc('month', hi) AND hi) AS mtd,
+    sum(total_price) FILTER (sale_date BETWEEN date_trunc('quarter', hi) AND hi) AS qtd,
+    sum(total_price) FILTER (sale_date BETWEEN date_trunc('year', hi) AND hi) AS ytd,
+    sum(total_price) FILTER (sale_date BETWEEN date_trunc('month', hi) - INTERVAL 2 MONTH AND hi) AS rolling_3m
+  FROM periods, fact_sales GROUP BY year, quarter)
+SELECT CAST(year AS INTEGER), CAST(quarter AS INTEGER), revenue, revenue_ly,
+       CASE WHEN revenue_ly <> 0 THEN (coalesce(CAST(revenue AS DOUBLE), 0) - CAST(revenue_ly AS DOUBLE)) / CAST(revenue_ly AS DOUBLE) END AS yoy,
+       mtd, qtd, ytd, rolling_3m
+FROM sums WHERE coalesce(revenue, revenue_ly, mtd, qtd, ytd, rolling_3m) IS NOT NULL
+"""
+
+
+SLICED_PACK = {
+    "total_revenue": "revenue", "total_units": "units", "invoice_count": "invoices", "avg_sale_value": "avg_sale_value",
+    "avg_unit_price": "avg_unit_price", "avg_basket_size": "avg_basket_units", "cash_sales_pct": "cash_share",
+    "top_salesperson_revenue": "top_revenue", "pct_of_total_revenue": "pct_of_total", "revenue_ly": "revenue_ly",
+    "revenue_yoy": "yoy", **TO_DATE, "rolling_3m_revenue": "rolling_3m",
+}
+
+
+def measure_engine_sliced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The measures per month from 10 November 2020 to 15 August 2021, part months included."""
+    ctx = Context(("year", "month"), {"sale_date": ("2020-11-10", "2021-08-15")})
+    return side_by_side(MeasureEngine(open_star(spark, tables_dir)), ctx, SLICED_PACK)
 
 
 def revenue_forecast(spark: SparkSession, tables_dir: str, horizon: int = 6) -> DataFrame:

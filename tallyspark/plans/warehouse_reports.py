@@ -627,3 +627,34 @@ UNION ALL SELECT 'fact_sales', 'invoice_id,product_id', invoice_id || '|' || CAS
   FROM fact_sales WHERE invoice_id IS NOT NULL AND product_id IS NOT NULL
   GROUP BY invoice_id, product_id HAVING count(*) > 1
 """
+
+
+def branch_city_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue rank of every branch in its city, across the chain and inside the city.
+
+    Inside a city all branch names compete, so one without sales there stands
+    ahead of a negative revenue.
+    """
+    star = open_star(spark, tables_dir)
+    per_id = star.fact_sales.groupBy("branch_id").agg(F.sum("total_price").alias("r"))
+    branches = star.dim_branch.where("branch_name IS NOT NULL").join(per_id, "branch_id", "left").groupBy(
+        "branch_name", "city").agg(F.sum("r").cast("decimal(22,2)").alias("revenue"))
+    counted = F.coalesce("revenue", F.lit(0))
+    names = star.dim_branch.select(F.count_distinct("branch_name")).scalar()
+    absent = names - F.count(F.lit(1)).over(Window.partitionBy("city"))
+    in_city = F.rank().over(Window.partitionBy("city").orderBy(counted.desc())) + F.when(counted < 0, absent).otherwise(0)
+    return branches.select(
+        "branch_name", "city", "revenue", F.rank().over(Window.orderBy(counted.desc())).alias("chain_rank"),
+        in_city.cast("int").alias("city_rank"))
+
+
+BRANCH_CITY_RANK_SQL = """
+WITH b AS (SELECT branch_name, city, sum(total_price) AS revenue FROM dim_branch d LEFT JOIN fact_sales f USING (branch_id)
+           WHERE branch_name IS NOT NULL GROUP BY branch_name, city),
+names AS (SELECT DISTINCT branch_name FROM b)
+SELECT branch_name, city, revenue,
+       1 + (SELECT count(*) FROM b o WHERE coalesce(o.revenue, 0) > coalesce(b.revenue, 0)) AS chain_rank,
+       1 + (SELECT count(*) FROM names n LEFT JOIN b o ON o.branch_name = n.branch_name AND o.city IS NOT DISTINCT FROM b.city
+            WHERE coalesce(o.revenue, 0) > coalesce(b.revenue, 0)) AS city_rank
+FROM b
+"""
