@@ -56,7 +56,7 @@ def selection(col: str, chosen: Sequence[str | None] | None) -> Column:
     cond = F.col(col).isin(*values) if values else F.lit(False)
     if any(v is None for v in chosen):
         cond = cond | F.col(col).isNull()
-    return F.coalesce(cond, F.lit(False))
+    return cond
 
 
 def filtered_orders(
@@ -104,9 +104,9 @@ UNION SELECT DISTINCT 'category', category FROM order_sheet
 def dashboard_panels(rows: DataFrame, top: int = 10) -> DataFrame:
     """All panels of the filtered rows as (panel, label, value, share, rank).
 
-    Monthly, category, region, product and customer sums come from one
-    grouping-sets aggregate (one scan, one shuffle of partial sums). The top
-    lists are distributed top-k over the grouped rows.
+    Each panel is one aggregate that reads only its own columns, with the
+    selection pushed into the scan. The top lists are distributed top-k over
+    the grouped rows.
     """
     value_t = "decimal(38,4)"
     amount = F.col("total_sales")
@@ -126,17 +126,11 @@ def dashboard_panels(rows: DataFrame, top: int = 10) -> DataFrame:
 
     dims = {"monthly": "year_month", "category": "category", "region": "region",
             "top_products": "product_name", "top_customers": "customer_name"}
-    keyed = rows.select(*[F.col(c) for c in dims.values()], amount)
-    sets = [[c] for c in dims.values()]
-    grouped = keyed.groupingSets(sets, *dims.values()).agg(
-        F.coalesce(F.sum(amount), F.lit(0)).cast(value_t).alias("value"),
-        *[F.grouping(c).alias(f"g_{c}") for c in dims.values()],
-    )
-    per_panel = {}
-    for panel, c in dims.items():
-        per_panel[panel] = grouped.where((F.col(f"g_{c}") == 0) & F.col(c).isNotNull()).select(
-            F.col(c).alias("label"), "value"
-        )
+    per_panel = {
+        panel: rows.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("label")).agg(
+            F.coalesce(F.sum(amount), F.lit(0)).cast(value_t).alias("value"))
+        for panel, c in dims.items()
+    }
     out = kpi
     for panel in ("monthly", "category"):
         out = out.unionByName(per_panel[panel].select(

@@ -21,23 +21,16 @@ from tallyspark.operators import aggregates as agg
 from tallyspark.operators import profiling
 from tallyspark.operators.cleaning import clean_for_audit, sheet_view
 from tallyspark.schemas import SHEET_COLUMNS
-from tallyspark.session import new_work_dir
+from tallyspark.session import new_work_dir, stage
 from tallyspark.sources.tables import read_sheet_rows
 
 NUMERIC = ["quantity", "unit_price", "total_price"]
 TEXTS = [c for c in SHEET_COLUMNS if c not in NUMERIC and c != "sale_date"]
 
 
-# Folders whose cleaned sheet has been written once for a whole audit run:
-# tables_dir -> path of the staged clean rows.
-_STAGED_CLEAN: dict[str, str] = {}
-
-
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    staged = _STAGED_CLEAN.get(tables_dir)
-    if staged is not None:
-        return spark.read.parquet(staged)
-    return clean_for_audit(read_sheet_rows(spark, tables_dir))
+def _clean(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
+    """The cleaned sheet: the one given, or else made from the landed rows."""
+    return clean_for_audit(read_sheet_rows(spark, tables_dir)) if clean is None else clean
 
 
 def _sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,9 +69,9 @@ def _over_clean(body: str) -> str:
 # The cleaned sheet and raw-sheet profiles.
 
 
-def clean_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_sheet_rows(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """The audit's cleaned sheet (lineage dropped)."""
-    return _clean(spark, tables_dir)
+    return _clean(spark, tables_dir, clean)
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,24 +105,24 @@ SELECT (SELECT count(*) FROM sheet_rows) - (SELECT count(*) FROM (
 """
 
 
-def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+def describe_columns(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Summary of every cleaned column: spread, frequencies, date range."""
-    return profiling.describe(_clean(spark, tables_dir), NUMERIC, TEXTS, ["sale_date"])
+    return profiling.describe(_clean(spark, tables_dir, clean), NUMERIC, TEXTS, ["sale_date"])
 
 
-def histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+def histograms(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Equal-width histograms of quantity (20 bins) and both prices (40 bins)."""
-    return profiling.histograms(_clean(spark, tables_dir))
+    return profiling.histograms(_clean(spark, tables_dir, clean))
 
 
-def kde_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kde_curves(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Smoothed density curves over each histogram, in counts per bin."""
-    return profiling.kde_curves(_clean(spark, tables_dir))
+    return profiling.kde_curves(_clean(spark, tables_dir, clean))
 
 
-def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Pearson correlations of quantity, unit price and total price."""
-    return profiling.correlation_matrix(_clean(spark, tables_dir), NUMERIC)
+    return profiling.correlation_matrix(_clean(spark, tables_dir, clean), NUMERIC)
 
 
 def approx_price_quartiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -155,9 +148,9 @@ def approx_price_quartiles(spark: SparkSession, tables_dir: str, accuracy: int =
 # Breakdowns.
 
 
-def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Revenue per category as typed, largest first."""
-    return agg.revenue_by(_clean(spark, tables_dir), ["category"])
+    return agg.revenue_by(_clean(spark, tables_dir, clean), ["category"])
 
 
 REVENUE_BY_CATEGORY_SQL = _over_clean("""
@@ -167,9 +160,9 @@ FROM clean WHERE category IS NOT NULL GROUP BY category
 """)
 
 
-def revenue_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_by_brand(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Revenue per brand as typed, largest first."""
-    return agg.revenue_by(_clean(spark, tables_dir), ["brand"])
+    return agg.revenue_by(_clean(spark, tables_dir, clean), ["brand"])
 
 
 REVENUE_BY_BRAND_SQL = _over_clean("""
@@ -179,19 +172,19 @@ FROM clean WHERE brand IS NOT NULL GROUP BY brand
 """)
 
 
-def line_counts_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_counts_by_category(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Sale lines per category, most frequent first."""
-    return agg.lines_by(_clean(spark, tables_dir), ["category"])
+    return agg.lines_by(_clean(spark, tables_dir, clean), ["category"])
 
 
-def line_counts_by_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_counts_by_brand(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Sale lines per brand, most frequent first."""
-    return agg.lines_by(_clean(spark, tables_dir), ["brand"])
+    return agg.lines_by(_clean(spark, tables_dir, clean), ["brand"])
 
 
-def line_counts_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_counts_by_payment(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Sale lines per payment method exactly as typed, most frequent first."""
-    return agg.lines_by(_clean(spark, tables_dir), ["payment_method"])
+    return agg.lines_by(_clean(spark, tables_dir, clean), ["payment_method"])
 
 
 def _lines_sql(col: str) -> str:
@@ -206,13 +199,13 @@ LINE_COUNTS_BY_BRAND_SQL = _lines_sql("brand")
 LINE_COUNTS_BY_PAYMENT_SQL = _lines_sql("payment_method")
 
 
-def branch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def branch_performance(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per branch name (cities merged): revenue, priced lines, revenue per line.
 
     The average divides by lines with a total, not by distinct invoices, and
     is rounded exactly to cents with halves to even.
     """
-    clean = agg.non_null_groups(_clean(spark, tables_dir), ["branch_name"])
+    clean = agg.non_null_groups(_clean(spark, tables_dir, clean), ["branch_name"])
     grouped = clean.groupBy("branch_name").agg(
         agg.revenue_sum().alias("revenue"), F.count("total_price").alias("invoices")
     )
@@ -224,9 +217,9 @@ def branch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def top_salespeople(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+def top_salespeople(spark: SparkSession, tables_dir: str, n: int = 10, clean: DataFrame | None = None) -> DataFrame:
     """The n salespeople with the most revenue, ties by name."""
-    grouped = agg.revenue_by(_clean(spark, tables_dir), ["salesperson"], rank=False)
+    grouped = agg.revenue_by(_clean(spark, tables_dir, clean), ["salesperson"], rank=False)
     return agg.top_n(grouped, "revenue", "salesperson", n).select(
         F.col("rank").cast("int"), "salesperson", "revenue"
     )
@@ -240,9 +233,9 @@ ORDER BY revenue DESC, salesperson LIMIT 10
 """)
 
 
-def top_salesperson_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_salesperson_share(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """The leading salesperson(s) and their share of all revenue."""
-    clean = _clean(spark, tables_dir)
+    clean = _clean(spark, tables_dir, clean)
     per_person = agg.revenue_by(clean, ["salesperson"], rank=False)
     leaders = per_person.where(F.col("revenue") == per_person.select(F.max("revenue")).scalar())
     total = clean.select(agg.revenue_sum().alias("t")).scalar()
@@ -258,9 +251,9 @@ FROM per WHERE revenue = (SELECT max(revenue) FROM per)
 """)
 
 
-def brand_revenue_vs_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+def brand_revenue_vs_units(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per brand: revenue and units, each ranked, to compare the leaders."""
-    clean = agg.non_null_groups(_clean(spark, tables_dir), ["brand"])
+    clean = agg.non_null_groups(_clean(spark, tables_dir, clean), ["brand"])
     grouped = clean.groupBy("brand").agg(
         agg.revenue_sum().alias("revenue"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"),
@@ -282,9 +275,9 @@ FROM (SELECT brand, CAST(coalesce(sum(total_price), 0) AS DECIMAL(22,2)) AS reve
 """)
 
 
-def revenue_vs_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def revenue_vs_volume(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Per (category, brand): revenue rank against line-count rank."""
-    clean = agg.non_null_groups(_clean(spark, tables_dir), ["category", "brand"])
+    clean = agg.non_null_groups(_clean(spark, tables_dir, clean), ["category", "brand"])
     grouped = clean.groupBy("category", "brand").agg(
         agg.revenue_sum().alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
@@ -305,9 +298,9 @@ FROM (SELECT category, brand, CAST(coalesce(sum(total_price), 0) AS DECIMAL(22,2
 """)
 
 
-def dominant_payment_by_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dominant_payment_by_branch(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Most frequent payment method per branch name and whether it is the chain's."""
-    clean = _clean(spark, tables_dir).where(F.col("payment_method").isNotNull())
+    clean = _clean(spark, tables_dir, clean).where(F.col("payment_method").isNotNull())
     per_branch = agg.mode_of(agg.non_null_groups(clean, ["branch_name"]), ["branch_name"], "payment_method")
     overall = agg.mode_of(clean, [], "payment_method").select(F.col("payment_method")).scalar()
     return per_branch.select(
@@ -333,13 +326,13 @@ FROM b WHERE rn = 1
 # Time series of the sheet.
 
 
-def monthly_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_resample(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Revenue per month labelled by month end; empty months inside the span are 0.
 
     The month spine is generated from the first and last month (a sequence
     bounded by the span in months) and left-joined to the monthly sums.
     """
-    dated = _clean(spark, tables_dir).where(F.col("sale_date").isNotNull())
+    dated = _clean(spark, tables_dir, clean).where(F.col("sale_date").isNotNull())
     monthly = dated.groupBy(F.last_day(F.col("sale_date")).alias("month_end")).agg(
         agg.revenue_sum().alias("revenue")
     )
@@ -365,12 +358,12 @@ FROM s LEFT JOIN m ON m.month_end = last_day(CAST(m0 AS DATE))
 """)
 
 
-def seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+def seasonality(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Revenue per calendar month across years: twelve rows, January first.
 
     A month with no dated rows is null; a month whose rows all lack totals is 0.
     """
-    dated = _clean(spark, tables_dir).where(F.col("sale_date").isNotNull())
+    dated = _clean(spark, tables_dir, clean).where(F.col("sale_date").isNotNull())
     by_month = dated.groupBy(F.month("sale_date").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), agg.revenue_sum().alias("revenue")
     )
@@ -395,9 +388,9 @@ LEFT JOIN (SELECT month(sale_date) AS month, count(*) AS n, sum(total_price) AS
 """)
 
 
-def peak_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_months(spark: SparkSession, tables_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Calendar months with revenue, ranked largest first."""
-    season = seasonality(spark, tables_dir).where(F.col("revenue").isNotNull())
+    season = seasonality(spark, tables_dir, clean).where(F.col("revenue").isNotNull())
     return season.select("month", "month_name", "revenue", agg.rank_desc("revenue").alias("rank"))
 
 
@@ -410,11 +403,14 @@ FROM ({SEASONALITY_SQL}) WHERE revenue IS NOT NULL
 # --------------------------------------------------------------------------
 # The whole audit.
 
-AUDIT_SECTIONS = {
+# Sections over the sheet as it landed, and over the cleaned sheet.
+LANDED_SECTIONS = {
     "shape": table_shape,
     "column_info": column_info,
     "missing": missing_report,
     "duplicates": duplicate_count,
+}
+CLEAN_SECTIONS = {
     "describe": describe_columns,
     "histograms": histograms,
     "kde": kde_curves,
@@ -444,18 +440,14 @@ def eda_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     per section: its name, where it was written and how many rows it holds.
     """
     target = out_dir or new_work_dir(spark, "eda_report")
-    staged = f"{target}/_tables"
-    clean = _clean(spark, tables_dir)
-    clean.write.mode("overwrite").parquet(f"{staged}/clean_sheet.parquet")
+    clean = stage(_clean(spark, tables_dir), "audited_sheet")
+    sections = {name: job(spark, tables_dir) for name, job in LANDED_SECTIONS.items()}
+    sections |= {name: job(spark, tables_dir, clean=clean) for name, job in CLEAN_SECTIONS.items()}
     index = None
-    _STAGED_CLEAN[tables_dir] = f"{staged}/clean_sheet.parquet"
-    try:
-        for name, job in AUDIT_SECTIONS.items():
-            path = f"{target}/{name}"
-            job(spark, tables_dir).write.mode("overwrite").parquet(path)
-            part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("section"), F.lit(path).alias("path"), F.col("rows").cast("long"))
-            index = part if index is None else index.unionByName(part)
-    finally:
-        _STAGED_CLEAN.pop(tables_dir, None)
+    for name, result in sections.items():
+        path = f"{target}/{name}"
+        result.write.mode("overwrite").parquet(path)
+        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("section"), F.lit(path).alias("path"), F.col("rows").cast("long"))
+        index = part if index is None else index.unionByName(part)
     return index

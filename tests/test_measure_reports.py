@@ -57,7 +57,7 @@ def test_forecast_matches_numpy(spark, sf001):
 
 def test_eda_report_writes_every_section(spark, odd_dir, tmp_path):
     index = sa.eda_report(spark, odd_dir, out_dir=str(tmp_path / "eda")).toPandas()
-    assert set(index["section"]) == set(sa.AUDIT_SECTIONS)
+    assert set(index["section"]) == {*sa.LANDED_SECTIONS, *sa.CLEAN_SECTIONS}
     assert (index[index.section != "correlation"]["rows"] > 0).all()
     describe = spark.read.parquet(str(tmp_path / "eda" / "describe"))
     assert describe.count() == 14

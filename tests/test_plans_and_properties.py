@@ -41,12 +41,10 @@ def test_reports_run_without_python(spark, sf001):
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     base = read_sheet_rows(spark, sf001)
-    want = rows_of(sa.revenue_vs_volume(spark, sf001))
-    for n in (1, 7, 29):
-        shuffled = base.repartition(n)
-        got = rows_of(clean_for_audit(shuffled).where(F.col("category").isNotNull() & F.col("brand").isNotNull())
-                      .groupBy("category", "brand").agg(F.count(F.lit(1)).alias("n")))
-        assert len(got) == len(want)
+    for job in (sa.revenue_vs_volume, sa.monthly_resample, sa.branch_performance):
+        want = rows_of(job(spark, sf001))
+        for n in (1, 29):
+            assert rows_of(job(spark, sf001, clean=clean_for_audit(base.repartition(n)))) == want
 
 
 # Made-up sheet lines drawn by hypothesis: a few values per column so repeats occur.

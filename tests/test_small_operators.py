@@ -25,7 +25,7 @@ def test_strict_parse_raises_on_bad_text(spark):
         "2024-02-29", None, "2025-03-04"]
     # Made-up unparseable date.
     bad = spark.createDataFrame([("not a date",)], "sale_date string")
-    with pytest.raises((PySparkException, CapturedException, Exception)):
+    with pytest.raises((PySparkException, CapturedException), match="not a date"):
         parse_dates_strict(bad).collect()
 
 
