@@ -26,7 +26,7 @@ partition of the remaining grouping columns.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,6 +36,7 @@ from tallyspark.functions.dates import month_index, shift_keep_month_end
 from tallyspark.functions.numeric import ratio
 from tallyspark.operators.star import ATTRIBUTE_HOME, Star, attach
 from tallyspark.operators.time_intel import calendar
+from tallyspark.session import stage
 
 DATE_PARTS = ("year", "quarter", "month")
 DATE_COLUMNS = ("sale_date",) + DATE_PARTS
@@ -119,26 +120,41 @@ class MeasureEngine:
 
     # -- core --------------------------------------------------------------
 
+    def core_measures(self, ctx: Context, *names: str) -> DataFrame:
+        """Measures that are plain aggregates, as columns of one aggregate."""
+        invoices = F.count_distinct("invoice_id")
+        aggregates = {
+            "total_revenue": F.sum("total_price").cast(MONEY_SUM),
+            "total_units": F.sum("quantity").cast("long"),
+            "invoice_count": invoices.cast("long"),
+            "avg_sale_value": ratio(F.sum("total_price"), invoices),
+            "avg_unit_price": ratio(F.sum(F.col("unit_price").cast("double")), F.count("unit_price")),
+            "avg_basket_size": ratio(F.sum("quantity"), invoices),
+        }
+        return self._agg(ctx, *[aggregates[n].alias(n) for n in names])
+
     def total_revenue(self, ctx: Context) -> DataFrame:
-        return self._agg(ctx, F.sum("total_price").cast(MONEY_SUM).alias("total_revenue"))
+        return self.core_measures(ctx, "total_revenue")
 
     def total_units(self, ctx: Context) -> DataFrame:
-        return self._agg(ctx, F.sum("quantity").cast("long").alias("total_units"))
+        return self.core_measures(ctx, "total_units")
 
     def invoice_count(self, ctx: Context) -> DataFrame:
-        return self._agg(ctx, F.count_distinct("invoice_id").cast("long").alias("invoice_count"))
+        return self.core_measures(ctx, "invoice_count")
 
     def avg_sale_value(self, ctx: Context) -> DataFrame:
-        g = self._agg(ctx, F.sum("total_price").alias("r"), F.count_distinct("invoice_id").alias("n"))
-        return g.select(*ctx.by, ratio(F.col("r"), F.col("n")).alias("avg_sale_value"))
+        return self.core_measures(ctx, "avg_sale_value")
 
     def avg_unit_price(self, ctx: Context) -> DataFrame:
-        g = self._agg(ctx, F.sum(F.col("unit_price").cast("double")).alias("s"), F.count("unit_price").alias("n"))
-        return g.select(*ctx.by, ratio(F.col("s"), F.col("n")).alias("avg_unit_price"))
+        return self.core_measures(ctx, "avg_unit_price")
 
     def avg_basket_size(self, ctx: Context) -> DataFrame:
-        g = self._agg(ctx, F.sum("quantity").alias("u"), F.count_distinct("invoice_id").alias("n"))
-        return g.select(*ctx.by, ratio(F.col("u"), F.col("n")).alias("avg_basket_size"))
+        return self.core_measures(ctx, "avg_basket_size")
+
+    def by_day(self) -> "MeasureEngine":
+        """An engine over stored daily revenue, for contexts of dates alone."""
+        daily = self.star.fact_sales.groupBy("sale_date").agg(F.sum("total_price").alias("total_price"))
+        return MeasureEngine(replace(self.star, fact_sales=stage(daily, "daily_revenue")))
 
     # -- time intelligence: any date columns in `by`, or none -----------------
 
@@ -301,6 +317,10 @@ class MeasureEngine:
         return getattr(self, measure)(ctx)
 
 
+CORE_MEASURES = [
+    "total_revenue", "total_units", "invoice_count", "avg_sale_value", "avg_unit_price", "avg_basket_size",
+]
+TIME_MEASURES = ["revenue_ly", "revenue_yoy", "revenue_mtd", "revenue_qtd", "revenue_ytd", "rolling_3m_revenue"]
 MEASURES = [
     "total_revenue", "total_units", "invoice_count", "avg_sale_value", "avg_unit_price",
     "revenue_ly", "revenue_yoy", "revenue_mtd", "revenue_qtd", "revenue_ytd", "rolling_3m_revenue",

@@ -8,15 +8,12 @@ time. `revenue_forecast` projects monthly revenue from the warehouse history.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.measures import MONEY_SUM, Context, MeasureEngine
+from tallyspark.operators.measures import CORE_MEASURES, DATE_COLUMNS, TIME_MEASURES, Context, MeasureEngine
 from tallyspark.operators.star import open_star
 from tallyspark.operators import time_intel
-from tallyspark.session import stage
 
 # (measure, grouping, slicers) of the standard report pages.
 PACK = [
@@ -43,15 +40,26 @@ PACK = [
 
 
 def measure_pack(engine: MeasureEngine, pack=PACK) -> DataFrame:
-    """Long table (measure, grouping, group_key, value) over every pack entry."""
-    out = None
+    """Long table (measure, grouping, group_key, value) over every pack entry.
+
+    Plain aggregates of one context come from one aggregate, and time measures
+    over dates alone from one table of daily revenue.
+    """
+    contexts: dict[tuple, list[str]] = {}
     for measure, by, filters in pack:
-        res = engine.evaluate(measure, Context(tuple(by), dict(filters)))
+        shared = "core" if measure in CORE_MEASURES else measure
+        contexts.setdefault((shared, tuple(by), tuple(filters.items())), []).append(measure)
+    by_day = engine.by_day()
+    out = None
+    for (shared, by, filters), measures in contexts.items():
+        ctx = Context(by, dict(filters))
+        dates_only = shared in TIME_MEASURES and {*by, *ctx.filters} <= set(DATE_COLUMNS)
+        found = engine.core_measures(ctx, *measures) if shared == "core" else (by_day if dates_only else engine).evaluate(shared, ctx)
         key = F.concat_ws(";", *[F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("NULL")))
                                  for c in by])
-        value = F.col(measure).cast("double")
-        part = res.select(F.lit(measure).alias("measure"), F.lit(",".join(by)).alias("grouping"),
-                          key.alias("group_key"), value.alias("value"))
+        values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+        part = found.select(key.alias("group_key"), F.inline(values)).select(
+            "measure", F.lit(",".join(by)).alias("grouping"), "group_key", "value")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -69,11 +77,7 @@ def live_star_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     engine = MeasureEngine(open_star(spark, tables_dir))
     by = ("category", "year", "month")
-    return engine.lines(Context(by)).groupBy(*by).agg(
-        F.sum("total_price").cast(MONEY_SUM).alias("total_revenue"),
-        F.count_distinct("invoice_id").cast("long").alias("invoice_count"),
-        F.sum("quantity").cast("long").alias("total_units"),
-    )
+    return engine.core_measures(Context(by), "total_revenue", "invoice_count", "total_units")
 
 
 def side_by_side(engine: MeasureEngine, ctx: Context, columns: dict[str, str]) -> DataFrame:
@@ -81,14 +85,17 @@ def side_by_side(engine: MeasureEngine, ctx: Context, columns: dict[str, str]) -
 
     `columns` maps measure names to column names.
     """
-    parts = [engine.evaluate(m, ctx).withColumnRenamed(m, c) for m, c in columns.items()]
+    core = [m for m in columns if m in CORE_MEASURES]
+    parts = [engine.core_measures(ctx, *core)] if core else []
+    parts += [engine.evaluate(m, ctx) for m in columns if m not in core]
+    types = {c: part.schema[c].dataType for part in parts for c in part.columns if c in columns}
     long = None
-    for name, part in zip(columns.values(), parts, strict=True):
-        row = part.select(*ctx.by, *[(F.col(c) if c == name else F.lit(None).cast(parts[i].schema[c].dataType)).alias(c)
-                                     for i, c in enumerate(columns.values())])
+    for part in parts:
+        row = part.select(*ctx.by, *[F.col(m) if m in part.columns else F.lit(None).cast(types[m]).alias(m) for m in columns])
         long = row if long is None else long.unionByName(row)
-    # At most one part has a value for a group and column.
-    return long.groupBy(*ctx.by).agg(*[F.max(c).alias(c) for c in columns.values()]).dropna("all", subset=list(columns.values()))
+    # At most one part has a value for a group and measure.
+    return long.groupBy(*ctx.by).agg(*[F.max(m).alias(c) for m, c in columns.items()]).dropna(
+        "all", subset=list(columns.values()))
 
 
 TO_DATE = {"revenue_mtd": "mtd", "revenue_qtd": "qtd", "revenue_ytd": "ytd"}
@@ -120,10 +127,7 @@ TREND_CARD = {"total_revenue": "revenue", "revenue_ly": "revenue_ly", "revenue_y
 
 def trend_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trend measures as cards: one for the whole calendar, each year and each quarter."""
-    star = open_star(spark, tables_dir)
-    # All cards read the same daily totals, so the fact is scanned once.
-    daily = stage(star.fact_sales.groupBy("sale_date").agg(F.sum("total_price").alias("total_price")), "daily_sales")
-    engine = MeasureEngine(replace(star, fact_sales=daily))
+    engine = MeasureEngine(open_star(spark, tables_dir)).by_day()
     cards = None
     for by in ((), ("year",), ("year", "quarter")):
         card = side_by_side(engine, Context(by), TREND_CARD)
