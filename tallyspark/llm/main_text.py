@@ -2,7 +2,8 @@
 
 A page is cut into blocks of text. Markup sorts them: elements that sites use
 for menus, notices, adverts, forms, comments and the like are furniture; text
-inside an `article` or `main` element is the article. Pages that mark no
+inside an `article` or `main` element is the article. A class or id never
+discards an article element, nor the page's main article with its wrapper. Pages that mark no
 article are decided by repetition. The blocks around articles of all pages of
 a host are concatenated as one stream of words, whose suffixes are sorted by
 prefix doubling. Suffixes that agree in their first `RUN_WORDS` words and
@@ -38,12 +39,14 @@ LEAST_PAGES = 3
 BLOCK_PAGES = 1000
 
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
+# Taken from the zone of text inside an element that only its name makes furniture.
+NAMED = 4
 
 # Elements whose content is never article text.
 FURNITURE_TAGS = frozenset(
     "nav footer aside form button dialog menu noscript template select option svg canvas audio video object iframe"
     .split())
-# Words in a class, id or role that name furniture.
+# Classes, ids and roles that name furniture, alone or in a compound with each other and `PLACE_NAMES`.
 FURNITURE_NAMES = frozenset("""
     ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments
     complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr hidden login masthead menu
@@ -51,6 +54,13 @@ FURNITURE_NAMES = frozenset("""
     recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored
     subscribe subscription tags toolbar trending widget
 """.split())
+PLACE_NAMES = frozenset("""
+    area bar block bottom box container form global head inline inner item items left links list main message
+    mobile outer page panel placeholder posts primary reader right secondary section site slot text top unit user
+    wrap wrapper
+""".split())
+# Articles under these names are readers' remarks, however long.
+REMARK_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
 # Elements that end the block of text before them.
 BLOCK_TAGS = frozenset("""
     address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -69,23 +79,48 @@ _NAMING = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)
 _UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
 
 
+def furniture_words(names: str) -> set[str]:
+    """The words that make one of several names furniture: `has-sidebar` is none, `sidebar-left` is."""
+    found: set[str] = set()
+    for name in names.split():
+        # "sidebar-content" is a sidebar's; "content-sidebar" is a page with both.
+        parts = set(re.findall(r"[a-z]+", name.removesuffix("content")))
+        if parts <= FURNITURE_NAMES | PLACE_NAMES:
+            found |= parts & FURNITURE_NAMES
+    return found
+
+
 def zone_of(tag: str, attributes: str, zone: int) -> int:
     """The zone inside an element that opens in `zone`."""
     if zone == FURNITURE or tag in FURNITURE_TAGS:
         return FURNITURE
+    named = NAMED if zone < 0 else 0
+    zone += named
     names: dict[str, str] = {}
     if attributes and not attributes.isspace():
         if _UNSEEN.search(attributes):
             return FURNITURE
         names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMING.finditer(attributes)}
-        labels = re.split(r"[^a-z0-9]+", " ".join(v for k, v in names.items() if k != "itemprop"))
-        if tag not in ("html", "body", "main") and not FURNITURE_NAMES.isdisjoint(labels):
-            return FURNITURE
+        if tag not in ("html", "body", "main", "article") and names.get("itemprop") != "articlebody":
+            if found := furniture_words(" ".join(v for k, v in names.items() if k != "itemprop")):
+                return FURNITURE if found & REMARK_NAMES else BODY - NAMED
     if tag == "header":
-        return zone if zone == ARTICLE else FURNITURE
+        return zone - named if zone == ARTICLE else FURNITURE
     if tag == "article" or names.get("itemprop") == "articlebody":
-        return ARTICLE
-    return max(zone, MAIN) if tag == "main" or names.get("role") == "main" else zone
+        return ARTICLE - named
+    return (max(zone, MAIN) if tag == "main" or names.get("role") == "main" else zone) - named
+
+
+def settle_named(blocks: list[tuple[int, str]]) -> list[tuple[int, str]]:
+    """Decide on text in elements with the name of furniture.
+
+    It is furniture, unless it holds the page's main article: a marked one with
+    more text than the rest of a page that marks no other.
+    """
+    held = sum(len(t) for z, t in blocks if BODY - NAMED < z < 0)
+    if held > sum(len(t) for z, t in blocks if z >= BODY) and max(z for z, _ in blocks) < MAIN:
+        return [(z + NAMED if BODY - NAMED < z < 0 else max(z, FURNITURE), t) for z, t in blocks]
+    return [(max(z, FURNITURE), t) for z, t in blocks]
 
 
 def page_blocks(page: str) -> list[tuple[int, str]]:
@@ -133,7 +168,7 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
                 zone = inner
     parts.append(page[at:])
     end_block()
-    return blocks
+    return settle_named(blocks)
 
 
 def boilerplate(words: list[str], pages: np.ndarray, run: int = RUN_WORDS, least: int = LEAST_PAGES) -> np.ndarray:

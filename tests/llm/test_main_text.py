@@ -59,6 +59,20 @@ def test_boilerplate_matches_brute_force():
     assert boilerplate(words, pages, run=6, least=2).tolist() == want and any(want)
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>Own text</div>',
+    '<div class="content has-sidebar"><article>Own text</article></div>',
+    '<div class="sidebar-right"><i>Menu</i><article>Own text</article></div>',
+    '<article class="post category-social">Own text</article><div class="widget"><article>A longer teaser</article></div>',
+    '<article id="share">Own text</article><div class="share">Send</div>',
+    '<p>Own text<div class="related-posts"><article>Teaser</article></div>',
+    '<p>Own text<div class="comments-area"><article>A remark longer than the text</article></div>',
+])
+def test_names_do_not_discard_the_article(page):
+    blocks = page_blocks(page)
+    assert [t for z, t in blocks if z == max(z for z, _ in blocks)] == ["Own text"]
+
+
 def test_unclosed_markup_ends():
     assert page_blocks("a <b") == [(1, "a")]
     assert page_blocks("x<script>y") == page_blocks("x<!-- y") == [(1, "x")]
