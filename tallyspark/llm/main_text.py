@@ -16,9 +16,9 @@ that size, each with a suffix array of its own: text that a site puts on its
 pages is on many pages of every block.
 
 Results per input row: a null or empty page, and one without an article, has
-an empty text; pages without a usable address form one host; repeated rows are
-extracted each, and count as separate pages; an empty table gives an empty
-result.
+an empty text; pages without a usable address form one host; pages of a
+host with equal content count once, and each gets the text of that content; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -247,16 +247,18 @@ def main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
                 ], ["page_id", "url", "host", "zones", "texts"])
 
     def extract(site: pa.Table) -> pa.Table:
-        blocks = [list(zip(z, t, strict=True)) for z, t in zip(
+        places: dict[tuple[tuple[int, str], ...], int] = {}
+        place = [places.setdefault(tuple(zip(z, t, strict=True)), len(places)) for z, t in zip(
             site["zones"].to_pylist(), site["texts"].to_pylist(), strict=True)]
-        texts = article_texts(blocks)
+        of_content = article_texts([list(content) for content in places])
+        texts = [of_content[i] for i in place]
         return pa.table({"page_id": site["page_id"], "url": site["url"], "text": pa.array(texts, pa.string()),
                          "n_chars": pa.array([len(t) for t in texts], pa.int64())})
 
     return (
         sited.mapInArrow(parse, f"page_id {id_type}, url string, host string, zones array<int>, texts array<string>")
         .join(large, "host", "left")
-        .withColumn("block", F.pmod(F.xxhash64("page_id"), F.coalesce("blocks", F.lit(1)))).drop("blocks")
+        .withColumn("block", F.pmod(F.xxhash64("zones", "texts"), F.coalesce("blocks", F.lit(1)))).drop("blocks")
         .groupBy("host", "block").applyInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")
     )
 

@@ -37,6 +37,13 @@ def test_unmarked_pages_lose_what_the_site_repeats(spark, block_pages):
     assert {i: t for i, (t, _) in found.items()} == own
 
 
+def test_copies_of_a_page_do_not_erase_it(spark):
+    frame = " ".join(prose(1, 12))
+    own = {i: " ".join(prose(100 + min(i, 15), 30)) for i in range(30)}  # half of the rows are one page
+    pages = [(i, f"http://d/{i % 20}", f"<div>{frame}</div><p>{own[i]}") for i in own]
+    assert {i: t for i, (t, _) in texts(spark, pages + pages[:1] * 3).items()} == own
+
+
 def test_articles_that_repeat_each_other_are_kept(spark):
     page = f"<nav>{' '.join(prose(1, 9))}</nav><article><p>{' '.join(prose(2, 40))}</p></article>"
     assert set(texts(spark, [(i, "http://c/", page) for i in range(9)]).values()) == {
