@@ -3,22 +3,20 @@
 A page is cut into blocks of text. Markup sorts them: elements that sites use
 for menus, notices, adverts, forms, comments and the like are furniture; text
 inside an `article` or `main` element is the article. A class or id never
-discards an article element, nor the page's main article with its wrapper. Pages that mark no
-article are decided by repetition. The blocks around articles of all pages of
-a host are concatenated as one stream of words, whose suffixes are sorted by
-prefix doubling. Suffixes that agree in their first `RUN_WORDS` words and
-start on `LEAST_PAGES` or more pages mark boilerplate; it is cut out, and the
-runs of words between are kept. Inside a marked article nothing is cut, since
-articles may repeat each other.
-
-Hosts with more than `BLOCK_PAGES` pages are split by page into blocks of about
-that size, each with a suffix array of its own: text that a site puts on its
-pages is on many pages of every block.
+discards an article element, nor the page's main article with its wrapper.
+
+Repetition then decides what the site put there. The pages of a host are dealt
+into blocks of about `BLOCK_PAGES`. The text of a block is one stream of words,
+whose suffixes are sorted by prefix doubling; suffixes that agree in their first
+`RUN_WORDS` words are one run. The pages of each run are added up over all blocks
+of the host, and runs on `LEAST_PAGES` or more pages are cut out of pages that
+mark no article. Inside a marked article nothing is cut, since articles may
+repeat each other.
 
 Results per input row: a null or empty page, and one without an article, has
-an empty text; pages without a usable address form one host; pages of a
-host with equal content count once, and each gets the text of that content; an
-empty table gives an empty result.
+an empty text; pages without a usable address form one host; pages of a host
+with equal content count once, and each gets the text of that content; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,13 +24,15 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import read_corpus
+from tallyspark.llm.columns import read_corpus, sent_if_small
+from tallyspark.session import stage
 
 RUN_WORDS = 8
 LEAST_PAGES = 3
@@ -171,17 +171,35 @@ def page_blocks(page: str) -> list[tuple[int, str]]:
     return settle_named(blocks)
 
 
-def boilerplate(words: list[str], pages: np.ndarray, run: int = RUN_WORDS, least: int = LEAST_PAGES) -> np.ndarray:
-    """Which words lie in a run of `run` words that starts on `least` or more pages.
+def word_numbers(words: list[str]) -> np.ndarray:
+    """A number for each word, the same on every machine."""
+    numbers = {w: int.from_bytes(blake2b(w.encode(), digest_size=8).digest()) for w in set(words)}
+    return np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
+
+
+def runs_in_pages(numbers: np.ndarray, pages: np.ndarray, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of `run` words start that do not leave their page, and a key for the words of each."""
+    ends = max(len(numbers) - run + 1, 0)
+    keys = np.zeros(ends, np.uint64)
+    for i in range(run):
+        keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + numbers[i:i + ends]
+    starts = np.arange(ends)
+    starts = starts[pages[starts] == pages[starts + run - 1]]
+    return starts, keys[starts].view(np.int64)
+
+
+def count_runs(words: list[str], pages: np.ndarray, run: int = RUN_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all different runs of `run` words, and on how many pages each starts.
 
     `pages` gives each word's page; runs do not cross pages. Ranks of suffixes
     by their first 1, 2, 4, ... words are built from the ranks of the halves.
     """
+    numbers = word_numbers(words)
+    starts, keys = runs_in_pages(numbers, pages, run)
+    if not len(starts):
+        return keys, starts
     n = len(words)
-    covered = np.zeros(n + 1, np.int64)
-    if n < run:
-        return covered[:n] > 0
-    ranks = np.unique(np.array(words, dtype=object), return_inverse=True)[1].astype(np.int64)
+    ranks = np.unique(numbers, return_inverse=True)[1].astype(np.int64)
     length = 1
     while length < run:
         step = min(length, run - length)
@@ -189,78 +207,135 @@ def boilerplate(words: list[str], pages: np.ndarray, run: int = RUN_WORDS, least
         both[:n - step] = ranks[:n - step] * (ranks.max() + 2) + ranks[step:]
         ranks = np.unique(both, return_inverse=True)[1].astype(np.int64)
         length += step
-    starts = np.arange(n - run + 1)
-    starts = starts[pages[starts] == pages[starts + run - 1]]
-    on_pages = np.unique(np.stack([ranks[starts], pages[starts]]), axis=1)[0]
-    common = np.bincount(on_pages, minlength=ranks.max() + 1) >= least
-    found = starts[common[ranks[starts]]]
+    found, first, ranks = np.unique(ranks[starts], return_index=True, return_inverse=True)
+    width = int(pages.max()) + 1
+    return keys[first], np.bincount(np.unique(ranks * width + pages[starts]) // width, minlength=len(found))
+
+
+def in_runs(words: list[str], pages: np.ndarray, common: np.ndarray, run: int = RUN_WORDS) -> np.ndarray:
+    """Which words lie in a run whose key is in `common`."""
+    starts, keys = runs_in_pages(word_numbers(words), pages, run)
+    found = starts[np.isin(keys, common)]
+    covered = np.zeros(len(words) + 1, np.int64)
     np.add.at(covered, found, 1)
     np.add.at(covered, found + run, -1)
-    return covered.cumsum()[:n] > 0
+    return covered.cumsum()[:-1] > 0
 
 
-def article_texts(pages: list[list[tuple[int, str]]]) -> list[str]:
-    """The article of each of a host's pages, given as blocks."""
+def words_of(pages: list[list[tuple[int, str]]], zone: int) -> tuple[list[str], np.ndarray]:
+    """The words that pages have in a zone, and the page of each; furniture counts as body."""
     words: list[str] = []
-    of_page: list[int] = []
-    tops = [max((z for z, _ in blocks), default=BODY) for blocks in pages]
-    for i, (blocks, top) in enumerate(zip(pages, tops, strict=True)):
-        for zone, text in blocks:
-            if zone < max(top, MAIN):
-                found = text.split(" ")
-                words += found
-                of_page += [i] * len(found)
-    repeated = boilerplate(words, np.array(of_page, np.int64))
-    texts, at = [], 0
-    for blocks, top in zip(pages, tops, strict=True):
-        kept = []
-        for zone, text in blocks:
-            if zone >= max(top, MAIN):
-                kept.append(text)
-                continue
-            found = text.split(" ")
-            cut = repeated[at:at + len(found)]
-            at += len(found)
-            if zone == BODY and top == BODY and (unique := " ".join(np.array(found, object)[~cut])):
-                kept.append(unique)
-        texts.append("\n\n".join(kept))
+    lengths = []
+    for blocks in pages:
+        before = len(words)
+        for z, text in blocks:
+            if max(z, BODY) == zone:
+                words += text.split(" ")
+        lengths.append(len(words) - before)
+    return words, np.repeat(np.arange(len(pages)), lengths)
+
+
+def article_texts(pages: list[list[tuple[int, str]]], common: dict[int, np.ndarray]) -> list[str]:
+    """The article of each page, given as blocks, without the runs that are common in its zone."""
+    tops = [max((z for z, _ in blocks), default=FURNITURE) for blocks in pages]
+    kept = [[(z, t) for z, t in blocks if z == top > FURNITURE] for blocks, top in zip(pages, tops, strict=True)]
+    texts = ["\n\n".join(t for _, t in blocks) for blocks in kept]
+    for zone, runs in common.items():
+        words, of_page = words_of(kept, zone)
+        cut, at = in_runs(words, of_page, runs), 0
+        for i in np.unique(of_page[cut]):
+            at = int(np.searchsorted(of_page, i))
+            left = []
+            for _, text in kept[i]:
+                end = at + text.count(" ") + 1
+                left.append(" ".join(w for w, c in zip(words[at:end], cut[at:end], strict=True) if not c))
+                at = end
+            texts[i] = "\n\n".join(filter(None, left))
     return texts
 
 
+def page_lists(site: pa.Table) -> list[list[tuple[int, str]]]:
+    return [list(zip(z, t, strict=True)) for z, t in zip(
+        site["zones"].to_pylist(), site["texts"].to_pylist(), strict=True)]
+
+
+def different_pages(site: pa.Table) -> list[list[tuple[int, str]]]:
+    """The pages of a block that count, each content once."""
+    counted = site.filter(site["counts"])
+    return page_lists(counted.take(np.unique(counted["content"].to_numpy(), return_index=True)[1]))
+
+
+def run_table(host: str, found: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.Table:
+    """Rows of host, zone, run and pages from (zone, runs, pages)."""
+    zones = np.concatenate([np.full(len(runs), zone, np.int32) for zone, runs, _ in found])
+    return pa.table({
+        "host": pa.repeat(pa.scalar(host, pa.string()), len(zones)), "zone": zones,
+        "run": np.concatenate([runs for _, runs, _ in found]).astype(np.int64),
+        "pages": np.concatenate([pages for _, _, pages in found]).astype(np.int64)})
+
+
+def count_around_articles(site: pa.Table) -> pa.Table:
+    """The runs outside articles in a block of pages. A host's only block leaves out those on few pages."""
+    pages, least = different_pages(site), LEAST_PAGES if site["blocks"][0].as_py() == 1 else 1
+    found = []
+    for zone in (BODY,):
+        runs, n = count_runs(*words_of(pages, zone))
+        found.append((zone, runs[n >= least], n[n >= least]))
+    return run_table(site["host"][0].as_py(), found)
+
+
+def extract(site: pa.Table, common: pa.Table) -> pa.Table:
+    zones, runs = common["zone"].to_numpy(), common["run"].to_numpy()
+    texts = article_texts(page_lists(site), {int(z): runs[zones == z] for z in np.unique(zones)})
+    return pa.table({"page_id": site["page_id"], "url": site["url"], "text": pa.array(texts, pa.string()),
+                     "n_chars": pa.array([len(t) for t in texts], pa.int64())})
+
+
+def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            blocks = [page_blocks(page) for page in part.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                *[part.column(c) for c in ("page_id", "url", "host")],
+                pa.array([[z for z, _ in b] for b in blocks], pa.list_(pa.int32())),
+                pa.array([[t for _, t in b] for b in blocks], pa.list_(pa.string())),
+            ], ["page_id", "url", "host", "zones", "texts"])
+
+
 def main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """Per page: page_id, url, text and n_chars. Reads page_id, url and html."""
     host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z][a-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     sited = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    large = sited.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / block_pages).cast("int").alias("blocks")).where(
-        "blocks > 1")
+    large = sent_if_small(stage(sited.groupBy("host").agg(
+        F.ceil(F.count(F.lit(1)) / block_pages).cast("int").alias("blocks")).where("blocks > 1"), "large_hosts"))
     id_type = pages.schema["page_id"].dataType.simpleString()
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                blocks = [page_blocks(page) for page in part.column("html").to_pylist()]
-                yield pa.RecordBatch.from_arrays([
-                    *[part.column(c) for c in ("page_id", "url", "host")],
-                    pa.array([[z for z, _ in b] for b in blocks], pa.list_(pa.int32())),
-                    pa.array([[t for _, t in b] for b in blocks], pa.list_(pa.string())),
-                ], ["page_id", "url", "host", "zones", "texts"])
-
-    def extract(site: pa.Table) -> pa.Table:
-        places: dict[tuple[tuple[int, str], ...], int] = {}
-        place = [places.setdefault(tuple(zip(z, t, strict=True)), len(places)) for z, t in zip(
-            site["zones"].to_pylist(), site["texts"].to_pylist(), strict=True)]
-        of_content = article_texts([list(content) for content in places])
-        texts = [of_content[i] for i in place]
-        return pa.table({"page_id": site["page_id"], "url": site["url"], "text": pa.array(texts, pa.string()),
-                         "n_chars": pa.array([len(t) for t in texts], pa.int64())})
-
-    return (
-        sited.mapInArrow(parse, f"page_id {id_type}, url string, host string, zones array<int>, texts array<string>")
-        .join(large, "host", "left")
-        .withColumn("block", F.pmod(F.xxhash64("zones", "texts"), F.coalesce("blocks", F.lit(1)))).drop("blocks")
-        .groupBy("host", "block").applyInArrow(extract, f"page_id {id_type}, url string, text string, n_chars long")
-    )
+    parsed = sited.mapInArrow(
+        parse, f"page_id {id_type}, url string, host string, zones array<int>, texts array<string>",
+    ).withColumn("content", F.xxhash64("zones", "texts")).withColumn("own", F.xxhash64("page_id", "url"))
+    # Copies may lie in any block; one of them counts.
+    copied = sent_if_small(stage(parsed.groupBy("host", "content").agg(
+        F.min("own").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "copied_pages"))
+    one_block = F.coalesce("blocks", F.lit(1))
+    blocks = (
+        parsed.join(copied, ["host", "content"], "left").join(large, "host", "left")
+        .select("page_id", "url", "host", "zones", "texts", "content", one_block.alias("blocks"),
+                F.coalesce(F.col("first") == F.col("own"), F.lit(True)).alias("counts"),
+                F.pmod("own", one_block).alias("block"))
+    ).groupBy("host", "block")
+
+    def common(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("host", "zone", "run").agg(F.sum("pages").alias("pages")).where(
+            F.col("pages") >= LEAST_PAGES).select("host", "zone", "run")
+
+    def in_blocks(runs: DataFrame) -> GroupedData:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), one_block.cast("long") - 1))
+        return runs.join(large, "host", "left").select("host", every.alias("block"), "zone", "run").groupBy("host", "block")
+
+    counts = "host string, zone int, run long, pages long"
+    around = common(blocks.applyInArrow(count_around_articles, counts))
+    return blocks.cogroup(in_blocks(around)).applyInArrow(
+        extract, f"page_id {id_type}, url string, text string, n_chars long")
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tallyspark.llm.main_text import boilerplate, main_text, page_blocks
+from tallyspark.llm.main_text import count_runs, in_runs, main_text, page_blocks
 from tests.llm.corpora import prose
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var t="</p><article>";</script></head>
@@ -37,11 +37,19 @@ def test_unmarked_pages_lose_what_the_site_repeats(spark, block_pages):
     assert {i: t for i, (t, _) in found.items()} == own
 
 
-def test_copies_of_a_page_do_not_erase_it(spark):
+@pytest.mark.parametrize("block_pages", [1000, 4])
+def test_copies_of_a_page_do_not_erase_it(spark, block_pages):
     frame = " ".join(prose(1, 12))
     own = {i: " ".join(prose(100 + min(i, 15), 30)) for i in range(30)}  # half of the rows are one page
     pages = [(i, f"http://d/{i % 20}", f"<div>{frame}</div><p>{own[i]}") for i in own]
-    assert {i: t for i, (t, _) in texts(spark, pages + pages[:1] * 3).items()} == own
+    assert {i: t for i, (t, _) in texts(spark, pages + pages[:1] * 3, block_pages=block_pages).items()} == own
+
+
+def test_text_on_few_pages_of_a_large_site_is_cut(spark):
+    notice = " ".join(prose(1, 12))
+    own = {i: " ".join(prose(100 + i, 30)) for i in range(60)}
+    pages = [(i, f"http://e/{i}", f"<p>{own[i]}" + f"<p>{notice}" * (i % 20 == 0)) for i in own]
+    assert {i: t for i, (t, _) in texts(spark, pages, block_pages=3).items()} == own
 
 
 def test_articles_that_repeat_each_other_are_kept(spark):
@@ -63,7 +71,8 @@ def test_boilerplate_matches_brute_force():
         if len({pages[i] for i in at}) >= 2:
             for i in at:
                 want[i:i + 6] = [True] * 6
-    assert boilerplate(words, pages, run=6, least=2).tolist() == want and any(want)
+    runs, on_pages = count_runs(words, pages, run=6)
+    assert in_runs(words, pages, runs[on_pages >= 2], run=6).tolist() == want and any(want)
 
 
 @pytest.mark.parametrize("page", [
