@@ -28,9 +28,9 @@ from tallyspark.llm.columns import held_out, read_corpus, some_texts
 
 TRAINING_TEXTS = 20_000
 LEXICON_ENTRIES = 400
-# An entry must be in this many toxic texts, in this share of them, and this much likelier in them.
+# An entry must be in this many toxic texts and this much likelier in them. A share of all toxic texts
+# would shut out the words of languages with few of them.
 LEAST_TOXIC = 4
-LEAST_TOXIC_SHARE = 0.01
 LEAST_LOG_ODDS = 2.5
 # A word beginning may be in this many other texts per toxic one.
 BEGINNING_SLIPS = 0.05
@@ -155,7 +155,7 @@ def find_lexicon(texts: DataFrame) -> list[str]:
     toxic_texts, other_texts = total[0] or 0, total[1] - (total[0] or 0)
     odds = F.log((F.col("toxic") + 0.5) / (toxic_texts + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / (other_texts + 1))
     clear = ~F.col("entry").endswith("*") | (F.col("n") - F.col("toxic") <= BEGINNING_SLIPS * F.col("toxic"))
-    best = counts.where(F.col("toxic") >= max(LEAST_TOXIC, LEAST_TOXIC_SHARE * toxic_texts)).where(clear).withColumn(
+    best = counts.where(F.col("toxic") >= LEAST_TOXIC).where(clear).withColumn(
         "odds", odds).where(F.col("odds") >= LEAST_LOG_ODDS)
     found = [r["entry"] for r in best.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "entry").limit(
         5 * LEXICON_ENTRIES).collect()]

@@ -25,6 +25,21 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert [r.score >= 0.5 for r in scored.orderBy("doc_id").collect()] == [False, True, True, False, False, False, True]
 
 
+def test_a_language_with_few_toxic_texts_has_its_own_words(spark):
+    texts, labels = [], []
+    for i in range(4000):
+        small, toxic = i % 40 < 2, i % 4 == 0  # made-up insults, one in each of two languages
+        words = prose(i, 12, "qrstuvwxyz" if small else "abcdefghijklmnop")
+        if toxic and (not small or i < 240):
+            words[3:3] = ["zyxwr" if small else "zounds"]
+        texts.append(" ".join(words))
+        labels.append((i, int(toxic and (not small or i < 240))))
+    model = learn(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    new = [" ".join(prose(9000 + i, 12, "qrstuvwxyz") + extra) for i, extra in enumerate([["zyxwr"], []])]
+    scored = documents(spark, new).withColumn("score", toxicity_of(model, F.col("text")))
+    assert [r.score >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True, False]
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a", None])
     none = spark.createDataFrame([], "doc_id long, toxic int")
