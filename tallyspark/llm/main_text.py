@@ -10,9 +10,9 @@ into blocks of about `BLOCK_PAGES`. The text of a block is one stream of words,
 whose suffixes are sorted by prefix doubling; suffixes that agree in their first
 `RUN_WORDS` words are one run. The pages of each run are added up over all blocks
 of the host, and runs on `LEAST_PAGES` or more pages are cut out: on pages that
-mark no article, in `main` elements if they repeat there, and in articles if the
-host repeats them both in articles and around them, since articles may repeat
-each other.
+mark no article, and in `main` elements if they repeat there. Inside a marked
+article nothing is cut: articles repeat each other's titles and passages, and
+adverts and menus quote them.
 
 Results per input row: a null or empty page, and one without an article, has
 an empty text; pages without a usable address form one host; pages of a host
@@ -285,17 +285,6 @@ def count_around_articles(site: pa.Table) -> pa.Table:
     return run_table(site["host"][0].as_py(), found)
 
 
-def count_in_articles(site: pa.Table, common: pa.Table) -> pa.Table:
-    """Those of the `common` runs that are in articles of a block of pages."""
-    if not site.num_rows or not common.num_rows:
-        return run_table("", [(ARTICLE, np.empty(0), np.empty(0))])
-    words, of_page = words_of(different_pages(site), ARTICLE)
-    starts, keys = runs_in_pages(word_numbers(words), of_page, RUN_WORDS)
-    shared = np.isin(keys, common["run"].to_numpy())
-    pairs = np.unique(np.stack([keys[shared], of_page[starts[shared]]]), axis=1)
-    return run_table(site["host"][0].as_py(), [(ARTICLE, *np.unique(pairs[0], return_counts=True))])
-
-
 def extract(site: pa.Table, common: pa.Table) -> pa.Table:
     zones, runs = common["zone"].to_numpy(), common["run"].to_numpy()
     texts = article_texts(page_lists(site), {int(z): runs[zones == z] for z in np.unique(zones)})
@@ -346,8 +335,7 @@ def main_text(pages: DataFrame, block_pages: int = BLOCK_PAGES) -> DataFrame:
 
     counts = "host string, zone int, run long, pages long"
     around = common(blocks.applyInArrow(count_around_articles, counts))
-    inside = common(blocks.cogroup(in_blocks(around)).applyInArrow(count_in_articles, counts))
-    return blocks.cogroup(in_blocks(around.unionByName(inside))).applyInArrow(
+    return blocks.cogroup(in_blocks(around)).applyInArrow(
         extract, f"page_id {id_type}, url string, text string, n_chars long")
 
 

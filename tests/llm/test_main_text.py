@@ -53,15 +53,14 @@ def test_text_on_few_pages_of_a_large_site_is_cut(spark):
 
 
 @pytest.mark.parametrize("block_pages", [1000, 3])
-def test_site_text_in_marked_articles_is_cut(spark, block_pages):
-    notice, shared = " ".join(prose(1, 12)), " ".join(prose(2, 12))
+def test_site_text_is_cut_from_main_but_quoted_passages_stay_in_articles(spark, block_pages):
+    notice, passage = " ".join(prose(1, 12)), " ".join(prose(2, 12))
     own = {i: " ".join(prose(100 + i, 30)) for i in range(12)}
-    # Every page lists the title of article 0; that does not make it site text.
-    marked = [(i, f"http://f/{i}", f"<nav>{own[0]}</nav><article><p>{own[i]}<p>{shared}<p>{notice}</article><div>{notice}</div>")
-              for i in own]
+    marked = [(i, f"http://f/{i}", f"<article><p>{own[i]}<p>{passage}</article><div class='ad'>{passage}</div>") for i in own]
+    # Every page lists the text of page 0; that does not make it site text.
     plain = [(100 + i, f"http://g/{i}", f"<nav>{own[0]}</nav><main><p>{own[i]}<p>{notice}</main>") for i in own]
     found = {i: t for i, (t, _) in texts(spark, marked + plain, block_pages=block_pages).items()}
-    assert found == {i: f"{t}\n\n{shared}" for i, t in own.items()} | {100 + i: t for i, t in own.items()}
+    assert found == {i: f"{t}\n\n{passage}" for i, t in own.items()} | {100 + i: t for i, t in own.items()}
 
 
 def test_articles_that_repeat_each_other_are_kept(spark):
