@@ -66,6 +66,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, in order; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory())
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as a parquet table under the shared folder and read it back.
 

@@ -7,8 +7,10 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.plans import warehouse_load as wl
+from tallyspark.plans.batch_replay import replay_by_quarter
 from tallyspark.schemas import SHEET_ROWS, STAR_SCHEMAS
 from tallyspark.sources import star_store
 from tests.conftest import rows_of
@@ -77,3 +79,41 @@ def test_fresh_load_refuses_a_location_with_a_star(spark, tmp_path):
     with pytest.raises(FileExistsError):
         wl.load_star(spark, rows, loc)
     assert star_rows(spark, loc) == before
+
+
+def test_a_grown_workbook_adds_only_its_new_lines(spark, tmp_path):
+    loc = str(tmp_path / "wh")
+    lines = [("I1", "2025-03-04", "Zoe", "P1", "10.00"), ("I2", "03/05/2025", None, "P1", "10.00")]
+    assert wl.append_batch(spark, sheet(spark, "a", *lines), loc).count() == 2
+    grown = sheet(spark, "a", *lines, ("I2", "2025-03-05 17:00:00", None, "P1", "10.00"), ("I1", "2025-03-04", None, "P1", "10.00"))
+    assert [(r.invoice_id, r.repeated_key) for r in wl.append_batch(spark, grown, loc).collect()] == [("I1", True)]
+    moved = sheet(spark, "renamed", *lines)
+    assert wl.append_batch(spark, moved, loc, "again").count() == 0
+    assert star_store.read_star_table(spark, loc, "fact_sales").count() == 3
+
+
+def test_lines_of_an_unfinished_load_do_not_count_as_loaded(spark, tmp_path):
+    loc = str(tmp_path / "wh")
+    rows = sheet(spark, "a", ("I1", "2025-03-04", "Zoe", "P1", "10.00"))
+    star_store.record_lines(wl.clean_for_load(rows)[0], loc, "stopped")
+    assert wl.append_batch(spark, rows, loc).count() == 1
+
+
+def test_appends_after_a_fresh_load_know_its_lines(spark, tmp_path):
+    loc = str(tmp_path / "wh")
+    rows = sheet(spark, "a", ("I1", "2025-03-04", "Zoe", "P1", "10.00"))
+    wl.load_star(spark, rows, loc)
+    assert wl.append_batch(spark, rows, loc).count() == 0
+
+
+def test_replay_accounts_for_every_load(spark, tmp_path):
+    loc = str(tmp_path / "wh")
+    first = sheet(spark, "a", ("I1", "2025-03-04", "Zoe", "P1", "10.00"), ("I1", "n/a", "Zoe", "P1", "10.00"))
+    later = sheet(spark, "b", ("I1", "2025-03-04", "Zoe", "P1", "10.00"), ("I2", "2025-06-04", "Bo", "P1", "10.00")).withColumn(
+        "landed_at", F.lit("2025-06-10").cast("timestamp_ntz"))
+    found = {(r.load_no, r.batch, r.table_name): r[3:] for r in replay_by_quarter(spark, first.unionByName(later), loc).collect()}
+    assert len(found) == 18
+    assert found[1, "2025-Q1", "dim_customer"] == (1, 1, 1) and found[2, "2025-Q2", "dim_customer"] == (1, 2, 2)
+    assert found[2, "2025-Q2", "dim_product"] == (0, None, None) and found[2, "2025-Q2", "fact_sales"] == (1, None, None)
+    assert all(added == (0, None, None) for (no, batch, _), added in found.items() if no == 3 and batch == "2025-Q1")
+    assert replay_by_quarter(spark, first.limit(0), loc).count() == 0
