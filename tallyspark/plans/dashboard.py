@@ -23,6 +23,7 @@ from tallyspark.functions.numeric import ratio
 from tallyspark.session import new_work_dir
 from tallyspark.sources.csv_export import export_csv, read_csv_text
 from tallyspark.sources.tables import read_order_sheet
+from tallyspark.sources.workbooks import read_order_workbooks
 
 CANONICAL_COLUMNS = [
     "invoice_id", "order_ts", "customer_name", "region", "category", "product_name",
@@ -76,6 +77,13 @@ def ingest_order_sheet(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(target).select(*CANONICAL_COLUMNS)
 
 
+def ingest_order_workbooks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the canonical sales table of every order workbook under `folder` to a new place and return it as written."""
+    target = out_dir or new_work_dir(spark, "canonical_orders")
+    canonical_orders(read_order_workbooks(spark, folder)).write.parquet(target)
+    return spark.read.parquet(target).select(*CANONICAL_COLUMNS)
+
+
 INGEST_ORDER_SHEET_SQL = r"""
 WITH p AS (SELECT *, regexp_replace(order_date, '^\s+|\s+$', '', 'g') AS d FROM order_sheet),
 t AS (SELECT *, CASE WHEN regexp_full_match(d, '\d{4}-\d{2}-\d{2}') THEN try_strptime(d, '%Y-%m-%d')
