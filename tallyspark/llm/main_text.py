@@ -12,7 +12,8 @@ whose suffixes are sorted by prefix doubling; suffixes that agree in their first
 of the host, and runs on `LEAST_PAGES` or more pages are cut out: on pages that
 mark no article, and in `main` elements if they repeat there. Inside a marked
 article nothing is cut: articles repeat each other's titles and passages, and
-adverts and menus quote them.
+adverts and menus quote them. Where a page marks only teasers as articles, the
+text around them that no other page has is the longer, and it is the article.
 
 Results per input row: a null or empty page, and one without an article, has
 an empty text; pages without a usable address form one host; pages of a host
@@ -38,6 +39,8 @@ from tallyspark.session import stage
 RUN_WORDS = 8
 LEAST_PAGES = 3
 BLOCK_PAGES = 1000
+# Unrepeated text outside an article that is so many times longer shows that the article is a teaser.
+TEASER = 2
 
 FURNITURE, BODY, MAIN, ARTICLE = range(4)
 # Taken from the zone of text inside an element that only its name makes furniture.
@@ -49,11 +52,11 @@ FURNITURE_TAGS = frozenset(
     .split())
 # Classes, ids and roles that name furniture, alone or in a compound with each other and `PLACE_NAMES`.
 FURNITURE_NAMES = frozenset("""
-    ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment comments
+    ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog discussion disqus footer gdpr hidden login masthead menu
     modal nav navbar navigation newsletter notice notification overlay pager pagination popup promo promotion
     recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored
-    subscribe subscription tags toolbar trending widget
+    subscribe subscription toolbar trending widget
 """.split())
 PLACE_NAMES = frozenset("""
     area bar block bottom box container form global head inline inner item items left links list main message
@@ -76,8 +79,8 @@ _MARKUP = re.compile(
     r"|<(script|style|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?"
     r"|<[!?][^>]*>?", re.I | re.S)
-_NAMING = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_UNSEEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none")
 
 
 def furniture_words(names: str) -> set[str]:
@@ -99,11 +102,11 @@ def zone_of(tag: str, attributes: str, zone: int) -> int:
     zone += named
     names: dict[str, str] = {}
     if attributes and not attributes.isspace():
-        if _UNSEEN.search(attributes):
+        names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _ATTRIBUTE.finditer(attributes)}
+        if "hidden" in names or names.get("aria-hidden") == "true" or _NOT_SHOWN.search(names.get("style", "")):
             return FURNITURE
-        names = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMING.finditer(attributes)}
         if tag not in ("html", "body", "main", "article") and names.get("itemprop") != "articlebody":
-            if found := furniture_words(" ".join(v for k, v in names.items() if k != "itemprop")):
+            if found := furniture_words(" ".join(names.get(k, "") for k in ("class", "id", "role"))):
                 return FURNITURE if found & REMARK_NAMES else BODY - NAMED
     if tag == "header":
         return zone - named if zone == ARTICLE else FURNITURE
@@ -236,22 +239,33 @@ def words_of(pages: list[list[tuple[int, str]]], zone: int) -> tuple[list[str],
     return words, np.repeat(np.arange(len(pages)), lengths)
 
 
+def without_runs(pages: list[list[str]], runs: np.ndarray) -> list[str]:
+    """The text of each page, given as blocks, without the runs."""
+    texts = ["\n\n".join(blocks) for blocks in pages]
+    if not len(runs):
+        return texts
+    words, of_page = words_of([[(BODY, t) for t in blocks] for blocks in pages], BODY)
+    cut = in_runs(words, of_page, runs)
+    for i in np.unique(of_page[cut]):
+        at = int(np.searchsorted(of_page, i))
+        left = []
+        for text in pages[i]:
+            end = at + text.count(" ") + 1
+            left.append(" ".join(w for w, c in zip(words[at:end], cut[at:end], strict=True) if not c))
+            at = end
+        texts[i] = "\n\n".join(filter(None, left))
+    return texts
+
+
 def article_texts(pages: list[list[tuple[int, str]]], common: dict[int, np.ndarray]) -> list[str]:
-    """The article of each page, given as blocks, without the runs that are common in its zone."""
-    tops = [max((z for z, _ in blocks), default=FURNITURE) for blocks in pages]
-    kept = [[(z, t) for z, t in blocks if z == top > FURNITURE] for blocks, top in zip(pages, tops, strict=True)]
-    texts = ["\n\n".join(t for _, t in blocks) for blocks in kept]
-    for zone, runs in common.items():
-        words, of_page = words_of(kept, zone)
-        cut, at = in_runs(words, of_page, runs), 0
-        for i in np.unique(of_page[cut]):
-            at = int(np.searchsorted(of_page, i))
-            left = []
-            for _, text in kept[i]:
-                end = at + text.count(" ") + 1
-                left.append(" ".join(w for w, c in zip(words[at:end], cut[at:end], strict=True) if not c))
-                at = end
-            texts[i] = "\n\n".join(filter(None, left))
+    """The article of each page, given as blocks; runs that are common in a zone do not count in it."""
+    texts, marked = [""] * len(pages), [0] * len(pages)
+    for zone in (ARTICLE, MAIN, BODY):
+        blocks = [[t for z, t in page if z == zone] for page in pages]
+        own = without_runs(blocks, common.get(zone, np.zeros(0, np.int64)))
+        for i, text in enumerate(own):
+            if blocks[i] and (not marked[i] or len(text) > TEASER * marked[i]):
+                texts[i], marked[i] = text, sum(map(len, blocks[i]))
     return texts
 
 

@@ -63,6 +63,21 @@ def test_site_text_is_cut_from_main_but_quoted_passages_stay_in_articles(spark,
     assert found == {i: f"{t}\n\n{passage}" for i, t in own.items()} | {100 + i: t for i, t in own.items()}
 
 
+def test_whole_stories_beside_teasers_and_odd_attributes(spark):
+    story, menu = " ".join(prose(3, 60)), " ".join(prose(4, 70))
+    pages = {
+        f"<main><p>{story}</main><article>Other story teaser</article>": story,
+        f"<div>{story}</div><article>Other story teaser</article>": story,
+        f'<article data-title="The hidden city" data-x="display: none">{story}</article>': story,
+        f'<article><p class="byline">By Ann</p><p>{story}</p><p class="tags">city</p></article>': f"By Ann\n\n{story}\n\ncity",
+        f"<article>{story}<p hidden>No</p><p aria-hidden='true'>No</p><p style='display:none'>No</p></article>": story,
+    }
+    # A longer text around an article that other pages have too is no article.
+    short = {f"<div>{menu}</div><article>Short news {i}</article>": f"Short news {i}" for i in range(4)}
+    found = texts(spark, [(i, "http://h/", page) for i, page in enumerate({**pages, **short})])
+    assert [found[i][0] for i in range(9)] == [*pages.values(), *short.values()]
+
+
 def test_articles_that_repeat_each_other_are_kept(spark):
     page = f"<nav>{' '.join(prose(1, 9))}</nav><article><p>{' '.join(prose(2, 40))}</p></article>"
     assert set(texts(spark, [(i, "http://c/", page) for i in range(9)]).values()) == {
