@@ -1,7 +1,8 @@
 """Language identification: known words first, character n-grams for the rest.
 
 A model is learned from labelled texts: how often each language uses each
-word, and each character n-gram inside words. A text is scored word by word.
+word, and each character n-gram inside words. A word is a run of letters and
+their combining marks, in any script. A text is scored word by word.
 A known word adds its log frequency in every language; an unknown word falls
 back to its longest n-grams that the model knows, and, where it knows none,
 to shorter ones, down to single letters. The language with the highest sum
@@ -9,6 +10,10 @@ wins; the score is its share of the probability, with the evidence of long
 texts held to that of `EVIDENCE_WORDS` average words so that scores stay
 comparable.
 
+The model keeps an entry for each word and language that go together, and one
+number for all other words of a language, so it grows with what was learned and
+not with words times languages.
+
 Results per input row: a text that is null or has no letter is `und` with
 score 0, as is every text when there was nothing to learn from; repeated rows
 are scored each; equal sums go to the first language in code point order.
@@ -16,84 +21,113 @@ are scored each; equal sums go to the first language in code point order.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import held_out, read_corpus, some_texts
+from tallyspark.llm.columns import held_out, read_corpus
+from tallyspark.llm.word_arrays import byte_set, cut_words, slices
 
 UNDETERMINED = "und"
 # Labelled texts to learn from, per language: enough for stable frequencies of
 # common words, and the bound on the size of the model.
 TRAINING_TEXTS = 4000
-# Languages that one model tells apart, the most frequent ones.
-MOST_LANGUAGES = 1000
 # Words and n-grams seen less often say more about the sample than the language.
 LEAST_SEEN = 3
 LONGEST_GRAM = 5
 EVIDENCE_WORDS = 12
-REMEMBERED_WORDS = 500_000
+# Texts scored at once; each takes a number for every language.
+TEXTS_AT_ONCE = 1024
+
+# The same words as in `learn`.
+_WORDS = regex.compile(r"[\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
+# Every ASCII character that is no letter ends a word; others are looked at once per distinct piece.
+_BETWEEN = byte_set("".join(chr(c) for c in range(128) if not chr(c).isalpha()))
 
 
-# Runs of letters, in any script.
-_LETTERS = re.compile(r"[^\W\d_]+")
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of runs that begin at `starts`, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies by language, one row of `weights` per word or n-gram."""
+    """Log frequencies by language.
+
+    Row r of words and n-grams has entries `starts[r]` to `starts[r + 1]`: a column
+    and what the row adds there over a row never seen in that language. `unseen`
+    holds the log frequency of such a row, for words and each length of n-gram.
+    """
 
     languages: list[str]
     word_rows: dict[str, int]
     gram_rows: dict[str, int]
-    weights: np.ndarray
+    starts: np.ndarray
+    columns: np.ndarray
+    gains: np.ndarray
+    unseen: np.ndarray
 
-    def evidence(self, word: str) -> list[int]:
-        """The rows that speak for a word: its own, or those of its longest known n-grams."""
+    def evidence(self, word: str) -> tuple[int, list[int]]:
+        """The rows that speak for a word, its own or those of its longest known n-grams, and their kind."""
         row = self.word_rows.get(word)
         if row is not None:
-            return [row]
+            return 0, [row]
         marked, known = f"^{word}$", self.gram_rows
-        for n in range(LONGEST_GRAM, 0, -1):
+        for n in range(min(LONGEST_GRAM, len(marked)), 0, -1):
             if rows := [known[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in known]:
-                return rows
-        return []
-
-    def token_sums(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: summed log frequencies of its words, how many have evidence, whether it has letters.
-
-        A word known by several n-grams adds their mean.
-        """
-        rows, shares, owners = [], [], []
-        counts, lettered = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), bool)
-        for i, token in enumerate(tokens):
-            for word in _LETTERS.findall(token.lower()):
-                lettered[i] = True
-                if found := self.evidence(word):
-                    counts[i] += 1
-                    rows += found
-                    shares += [1.0 / len(found)] * len(found)
-                    owners += [i] * len(found)
-        sums = np.zeros((len(tokens), len(self.languages)))
-        for column in range(len(self.languages)):
-            sums[:, column] = np.bincount(
-                np.array(owners, np.int64), self.weights[np.array(rows, np.int64), column] * shares, len(tokens))
-        return sums, counts, lettered
+                return n, rows
+        return 0, []
+
+    def identify(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray]:
+        """The winning language and its score for each text; n-grams of one word add their mean."""
+        found = cut_words(texts, _BETWEEN)
+        pieces = found.words.dictionary_encode()
+        rows, shares, owners, lettered = [], [], [], np.zeros(len(pieces.dictionary), bool)
+        kinds = np.zeros((len(pieces.dictionary), len(self.unseen)), np.int64)
+        for i, piece in enumerate(pieces.dictionary.to_pylist()):
+            lettered[i] = _LETTER.search(piece) is not None
+            for word in [piece] if piece.isascii() else _WORDS.findall(piece.lower()):
+                kind, speak = self.evidence(word)
+                if speak:
+                    kinds[i, kind] += 1
+                    rows += speak
+                    shares += [1.0 / len(speak)] * len(speak)
+                    owners += [i] * len(speak)
+        # Entries of each distinct piece, in the order of pieces, then those of each text.
+        rows = np.array(rows, np.int64)
+        per_row = self.starts[rows + 1] - self.starts[rows]
+        at = spread(self.starts[rows], per_row)
+        columns, gains = self.columns[at], self.gains[at] * np.repeat(shares, per_row)
+        lengths = np.bincount(np.repeat(np.array(owners, np.int64), per_row), minlength=len(lettered))
+        codes, width = pieces.indices.to_numpy(), len(self.languages)
+        at = spread((np.cumsum(lengths) - lengths)[codes], lengths[codes])
+        cells = np.repeat(found.text, lengths[codes]) * width + columns[at]
+        totals = np.bincount(cells, gains[at], len(texts) * width).reshape(len(texts), width)
+        counts = np.stack([np.bincount(found.text, kinds[codes, k], len(texts)) for k in range(kinds.shape[1])], axis=1)
+        totals += counts @ self.unseen
+
+        evident = np.maximum(counts.sum(axis=1), 1)
+        totals *= (np.minimum(evident, EVIDENCE_WORDS) / evident)[:, None]
+        best = totals.argmax(axis=1)
+        scores = 1 / np.exp(totals - totals.max(axis=1)[:, None]).sum(axis=1)
+        known = np.bincount(found.text, lettered[codes], len(texts)) > 0
+        return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known, strict=True)], np.where(known, scores, 0.0)
 
 
 def training_texts(docs: DataFrame, per_language: int) -> DataFrame:
     """About `per_language` labelled texts of each language (all, if it has fewer), picked by hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    shares = counts.orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES).select(
-        "lang", (per_language / F.col("n")).alias("share"))
+    shares = labelled.groupBy("lang").agg((per_language / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
+    return labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
 
 
 def learn(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel:
@@ -110,40 +144,23 @@ def learn(docs: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageModel:
         lambda n: F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: F.substring(marked, i, n))))
     by_gram = counts.select("lang", "n", F.explode(grams).alias("word")).groupBy("lang", "word").agg(
         F.sum("n").alias("n"))
-    seen = counts.withColumn("gram", F.lit(False)).unionByName(by_gram.withColumn("gram", F.lit(True)))
+    seen = counts.withColumn("kind", F.lit(0)).unionByName(by_gram.withColumn("kind", F.length("word")))
     # Bounded by the number of training texts, whatever the size of the corpus.
-    found = seen.where(F.col("n") >= LEAST_SEEN).toArrow().to_pandas()
+    found = seen.where(F.col("n") >= LEAST_SEEN).orderBy("kind", "word", "lang").toArrow()
     counts.unpersist()
 
-    languages = sorted(found["lang"].unique())
-    column = {lang: i for i, lang in enumerate(languages)}
-    tables, weights = [], []
-    for is_gram in (False, True):
-        part = found[found["gram"] == is_gram]
-        if is_gram:  # n-grams compete only with those of their own length
-            part = part.assign(kind=part["word"].str.len())
-        else:
-            part = part.assign(kind=0)
-        names = {w: i for i, w in enumerate(dict.fromkeys(part["word"]))}
-        table = np.zeros((len(names), len(languages)))
-        table[part["word"].map(names).to_numpy(int), part["lang"].map(column).to_numpy(int)] = part["n"]
-        kinds = np.zeros(len(names), int)
-        kinds[part["word"].map(names).to_numpy(int)] = part["kind"]
-        for kind in np.unique(kinds):
-            rows = kinds == kind
-            smooth = table[rows] + 0.5
-            table[rows] = np.log(smooth / smooth.sum(axis=0))
-        tables.append(names)
-        weights.append(table)
-    offset = len(tables[0])
-    return LanguageModel(languages, tables[0], {g: i + offset for g, i in tables[1].items()}, np.vstack(weights))
-
-
-def best_language(total: np.ndarray, n_words: int) -> tuple[int, float]:
-    """The winning column and its share of the probability."""
-    scaled = total * (min(n_words, EVIDENCE_WORDS) / n_words)
-    best = int(np.argmax(scaled))
-    return best, float(1.0 / np.exp(scaled - scaled[best]).sum())
+    languages = sorted(pc.unique(found["lang"]).to_pylist())
+    columns = pc.index_in(found["lang"], value_set=pa.array(languages, pa.string())).to_numpy().astype(np.int32)
+    kinds, n = found["kind"].to_numpy(), found["n"].to_numpy()
+    names = found["word"].combine_chunks().to_pylist()
+    # N-grams compete only with those of their own length.
+    opens = np.flatnonzero([i == 0 or names[i] != names[i - 1] or kinds[i] != kinds[i - 1] for i in range(len(names))])
+    unseen = np.zeros((LONGEST_GRAM + 1, len(languages)))
+    for kind in range(LONGEST_GRAM + 1):
+        sums = np.bincount(columns[kinds == kind], n[kinds == kind], len(languages))
+        unseen[kind] = np.log(0.5) - np.log(sums + 0.5 * max(int((kinds[opens] == kind).sum()), 1))
+    rows = [{names[at]: row for row, at in enumerate(opens) if (kinds[at] > 0) == is_gram} for is_gram in (False, True)]
+    return LanguageModel(languages, *rows, np.append(opens, len(names)), columns, np.log(2.0 * n + 1), unseen)
 
 
 def language_of(model: LanguageModel, text: Column) -> Column:
@@ -153,28 +170,18 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     @F.arrow_udf("lang string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = LanguageModel(**shared.value)
-        # Place of every token met so far in the three arrays; place 0 is for tokens without letters.
-        places: dict[str, int] = {}
-        table, counts, _ = model.token_sums([""])
         for batch in batches:
-            names, scores = [], []
-            for some in some_texts(batch):
-                if len(places) > REMEMBERED_WORDS:
-                    places, table, counts = {}, table[:1], counts[:1]
-                texts = [t.split() for t in some]
-                new = list(set().union(*texts).difference(places))
-                sums, evident, lettered = model.token_sums(new)
-                places.update(zip(new, np.where(lettered, np.arange(len(new)) + len(table), 0).tolist(), strict=True))
-                table, counts = np.vstack([table, sums]), np.concatenate([counts, evident])
-                for tokens in texts:
-                    at = np.fromiter(map(places.__getitem__, tokens), np.int64, len(tokens))
-                    name, value = UNDETERMINED, 0.0
-                    if model.languages and at.any():
-                        best, value = best_language(table[at].sum(axis=0), max(int(counts[at].sum()), 1))
-                        name = model.languages[best]
-                    names.append(name)
-                    scores.append(value)
-            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+            names, scores = [], [np.zeros(0)]
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                some = pc.fill_null(batch.slice(first, TEXTS_AT_ONCE), "")
+                for start, end in slices(some):
+                    if model.languages:
+                        found = model.identify(some.slice(start, end - start))
+                    else:
+                        found = [UNDETERMINED] * (end - start), np.zeros(end - start)
+                    names += found[0]
+                    scores.append(found[1])
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores), pa.float64())],
                                              ["lang", "score"])
 
     return identify(text)
