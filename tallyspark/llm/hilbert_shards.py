@@ -105,15 +105,19 @@ def size_class(size: Column) -> Column:
 
 
 def write_order(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Whole documents with `shard` and `slot`, one partition per shard, in slot order: ready to be written."""
+    """Whole documents with `shard` and `slot`, in that order over as many partitions as a shuffle has: ready to be written.
+
+    A shard may take several partitions, so tasks do not grow with the corpus.
+    """
     own = [c for c in docs.columns if c not in ("shard", "slot")]
     held = numbered(docs.select(own), "shard_documents")
     size = size_class(byte_length(F.col("text")) + 1).alias("size_class")
     placed = stage(shard_along_curve(
         held.select(ROW, "doc_id", "lang", "source", size), ["lang", "source", "size_class"], ["doc_id"], shards,
     ).select(ROW, "shard", "slot"), "shard_places")
+    parts = max(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return held.join(sent_if_small(placed), ROW).select(*own, "shard", "slot").repartitionByRange(
-        shards, "shard").sortWithinPartitions("shard", "slot")
+        parts, "shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,10 @@ from pyspark.sql import functions as F
 from tallyspark.llm.columns import held_out, read_corpus, some_texts
 
 TRAINING_TEXTS = 20_000
-LEXICON_ENTRIES = 400
+# Far more than the insults that so many texts hold in dozens of languages; only bounds the classifier's memory.
+LEXICON_ENTRIES = 5000
+# Texts whose signs are worked on at once in training.
+BLOCK_TEXTS = 2000
 # An entry must be in this many toxic texts and this much likelier in them. A share of all toxic texts
 # would shut out the words of languages with few of them.
 LEAST_TOXIC = 4
@@ -78,12 +81,19 @@ class ToxicityModel:
 
 
 def sign_matrix(signs: list[list[int]], width: int) -> np.ndarray:
-    fired = np.zeros((len(signs), width), np.float32)
+    fired = np.zeros((len(signs), width), np.uint8)
     for row, found in zip(fired, signs, strict=True):
         row[found] = 1
     return fired
 
 
+def in_blocks(signs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A few rows at a time as numbers, with their places."""
+    for start in range(0, len(signs), BLOCK_TEXTS):
+        rows = slice(start, start + BLOCK_TEXTS)
+        yield rows, signs[rows].astype(np.float64)
+
+
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) -> np.ndarray:
     """Probability that each text is toxic, from its votes.
 
@@ -98,27 +108,35 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 10) ->
     for _ in range(rounds):
         held = (belief + labels) / 2
         toxic = held.sum()
-        rate = (held @ votes + 0.5) / (toxic + 1)
-        other = ((1 - held) @ votes + 0.5) / (len(votes) - toxic + 1)
-        rest = votes - np.outer(held, rate) - np.outer(1 - held, other)
-        spread = np.sqrt((rest**2).mean(axis=0) + 1e-6)
-        together = np.clip((rest.T @ rest) / len(votes) / np.outer(spread, spread), 0, 1)
+        fired, fired_toxic, moved = np.zeros(votes.shape[1]), np.zeros(votes.shape[1]), np.zeros((votes.shape[1],) * 2, np.float32)
+        for rows, some in in_blocks(votes):
+            fired += some.sum(axis=0)
+            fired_toxic += held[rows] @ some
+        rate, other = (fired_toxic + 0.5) / (toxic + 1), (fired - fired_toxic + 0.5) / (len(votes) - toxic + 1)
+        for rows, some in in_blocks(votes):
+            rest = (some - np.outer(held[rows], rate) - np.outer(1 - held[rows], other)).astype(np.float32)
+            moved += rest.T @ rest
+        spread = np.sqrt(np.diag(moved) / len(votes) + 1e-6)
+        together = np.clip(moved / len(votes) / np.outer(spread, spread), 0, 1)
         say = 1 / np.maximum((together * (together > ECHO)).sum(axis=0), 1)
-        odds = prior + votes @ (say * np.log(rate / other))
+        weights = say * np.log(rate / other)
+        odds = prior + np.concatenate([some @ weights for _, some in in_blocks(votes)])
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
 
 def fit_linear(signs: np.ndarray, belief: np.ndarray, penalty: float = 0.3, steps: int = 25) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by Newton's method; returns weights and bias."""
-    inputs = np.hstack([signs, np.ones((len(signs), 1), signs.dtype)]).astype(np.float64)
-    ridge = np.full(inputs.shape[1], penalty)
+    ridge = np.full(signs.shape[1] + 1, penalty)
     ridge[-1] = 1e-6
-    weights = np.zeros(inputs.shape[1])
+    weights = np.zeros(len(ridge))
     for _ in range(steps):
-        guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (guess - belief) + ridge * weights
-        bend = (inputs.T * np.maximum(guess * (1 - guess), 1e-6)) @ inputs + np.diag(ridge)
+        slope, bend = ridge * weights, np.diag(ridge)
+        for rows, some in in_blocks(signs):
+            inputs = np.hstack([some, np.ones((len(some), 1))])
+            guess = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+            slope += inputs.T @ (guess - belief[rows])
+            bend += (inputs.T * np.maximum(guess * (1 - guess), 1e-6)) @ inputs
         step = np.linalg.solve(bend, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -158,7 +176,7 @@ def find_lexicon(texts: DataFrame) -> list[str]:
     best = counts.where(F.col("toxic") >= LEAST_TOXIC).where(clear).withColumn(
         "odds", odds).where(F.col("odds") >= LEAST_LOG_ODDS)
     found = [r["entry"] for r in best.orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "entry").limit(
-        5 * LEXICON_ENTRIES).collect()]
+        2 * LEXICON_ENTRIES).collect()]
     stems = {e[:-1] for e in found if e.endswith("*")}
     return [e for e in found if not any(
         e[:n] in stems for n in range(1, len(e.rstrip("*")) + (not e.endswith("*"))))][:LEXICON_ENTRIES]

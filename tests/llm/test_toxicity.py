@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tallyspark.llm.toxicity import learn, toxicity_of
+from tallyspark.llm.columns import held_out
+from tallyspark.llm.toxicity import learn, score_documents, toxicity_of
 from tests.llm.corpora import documents, prose
 
 
@@ -40,6 +41,37 @@ def test_a_language_with_few_toxic_texts_has_its_own_words(spark):
     assert [r.score >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True, False]
 
 
+def test_many_languages_keep_all_their_words(spark):
+    languages = 12
+    insults = {g: [f"zz{'abcdefghijkl'[g]}{w}" for w in prose(500 + g, 50)] for g in range(languages)}  # made up
+    texts, labels = [], []
+    for i in range(15000):
+        language, toxic = i % languages, i // languages % 4 == 0
+        words = prose(i, 12)
+        if toxic:
+            words[3:3] = [insults[language][(i // languages // 4 + k) % 50] for k in (0, 17)]
+        texts.append(" ".join(words))
+        labels.append((i, int(toxic)))
+    model = learn(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    new = [" ".join(prose(20000 + g, 12) + [w]) for g in insults for w in insults[g]]
+    scored = documents(spark, new).withColumn("score", toxicity_of(model, F.col("text")))
+    assert scored.where("score >= 0.5").count() == languages * 50
+
+
+def test_labels_of_held_out_documents_are_never_read(spark, tmp_path):
+    texts = [" ".join(prose(i, 20) + ["zounds"] * (i % 4 == 0)) for i in range(200)]
+    docs = documents(spark, texts).coalesce(1)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic int")
+    turned = F.when(held_out(F.col("doc_id")), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    found = []
+    for marks in (labels, labels.withColumn("toxic", turned)):
+        marks.write.mode("overwrite").parquet(str(tmp_path / "labels.parquet"))
+        found.append(score_documents(spark, str(tmp_path)).orderBy("doc_id").collect())
+    assert found[0] == found[1]
+    assert [r.predicted for r in found[0]] == [int(r.score >= 0.5) for r in found[0]] == [int(i % 4 == 0) for i in range(200)]
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a", None])
     none = spark.createDataFrame([], "doc_id long, toxic int")
