@@ -6,8 +6,9 @@ documents with benchmark passages go, sources are mixed to their weights, and
 the mix is cut into shards. Every stage works on all rows of the one before
 and keeps the columns of `documents`; the last adds `shard` and `slot`.
 
-Rows are kept or dropped by doc_id: rows that share one are one document, and
-rows without one are never taken for copies or contaminated.
+Every row is judged by its own text, whatever its doc_id: rows that share one may
+differ, and rows may have none. Languages are learned from the `lang` of the
+documents; where no row has one, no language is known and nothing is left.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, hilbert_shards, language_id, ngram_join, source_mixing
 from tallyspark.llm.columns import read_corpus, sent_if_small
+from tallyspark.llm.layout import ROW, numbered
 from tallyspark.session import stage
 
 # A document is kept when one language clearly leads; mixed texts have lower scores than plain ones.
@@ -30,18 +32,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
 
 
+def without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+    """The rows but for those whose numbers `judge` returns as doc_id; it gets (doc_id, text) with a number for each row."""
+    rows = numbered(docs, job)
+    dropped = stage(judge(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW)).distinct(), f"{job}_dropped")
+    return rows.join(sent_if_small(dropped), ROW, "left_anti").select(docs.columns)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    repeated = sent_if_small(stage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1"), "repeated_ids"))
-    once = docs.join(repeated, "doc_id", "left_anti").unionByName(
-        docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    copies = stage(ngram_join.near_duplicates(docs).where("doc_id != class_id").select("doc_id"), "copies")
-    return once.join(sent_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    return without(docs, lambda rows: ngram_join.near_duplicates(rows).where("doc_id != class_id"), "near_duplicates")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    found = decontamination.contaminated(docs, read_corpus(spark, tables_dir, "benchmark"))
-    leaked = stage(found.select("doc_id").distinct(), "contaminated")
-    return docs.join(sent_if_small(leaked), "doc_id", "left_anti").select(docs.columns)
+    benchmark = read_corpus(spark, tables_dir, "benchmark")
+    return without(docs, lambda rows: decontamination.contaminated(rows, benchmark), "contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
