@@ -31,8 +31,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.columns import held_out, read_corpus
+from tallyspark.llm.columns import held_out, read_corpus, sent_if_small
 from tallyspark.llm.word_arrays import byte_set, cut_words, slices
+from tallyspark.session import stage
 
 UNDETERMINED = "und"
 # Labelled texts to learn from, per language: enough for stable frequencies of
@@ -125,7 +126,8 @@ class LanguageModel:
 def training_texts(docs: DataFrame, per_language: int) -> DataFrame:
     """About `per_language` labelled texts of each language (all, if it has fewer), picked by hash."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    shares = labelled.groupBy("lang").agg((per_language / F.count(F.lit(1))).alias("share"))
+    # One row for each language; sent to the tasks, so that no text moves.
+    shares = sent_if_small(stage(labelled.groupBy("lang").agg((per_language / F.count(F.lit(1))).alias("share")), "language_shares"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     return labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
 
