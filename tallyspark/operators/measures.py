@@ -176,12 +176,16 @@ class MeasureEngine:
     def _sum_visible(self, ctx: Context, name: str, years_later: int = 0) -> DataFrame:
         """Revenue of each group's visible days, or of the days so many years before them.
 
-        A leap day counts for 28 February of the years without one.
+        Longer periods that reach the end of February take in the leap day of the
+        year before; a single 28 February stands against one day.
         """
         days, dates = self._visible_days(ctx)
         daily, others = self._daily_history(ctx)
-        moved = daily.withColumn("sale_date", F.add_months("day", 12 * years_later))
-        return moved.join(days, "sale_date").groupBy(*others, *dates).agg(
+        if "sale_date" in dates:
+            matched = daily.join(days.withColumn("day", F.add_months("sale_date", -12 * years_later)), "day")
+        else:
+            matched = daily.withColumn("sale_date", F.add_months("day", 12 * years_later)).join(days, "sale_date")
+        return matched.groupBy(*others, *dates).agg(
             F.sum("revenue").cast(MONEY_SUM).alias(name)).where(F.col(name).isNotNull())
 
     def revenue_ly(self, ctx: Context) -> DataFrame:

@@ -45,6 +45,8 @@ def test_cards_and_grains(engine):
     assert values(engine, "revenue_qtd", ["year"], year=[2025], month=[1, 2]) == {(2025,): 40.0}
     assert values(engine, "revenue_ly", ["year", "quarter"]) == {(2024, 1): 100.0, (2025, 1): 30.0, (2025, 2): 12.0}
     assert values(engine, "revenue_ly", ["year", "month"], year=[2025]) == {(2025, 2): 30.0, (2025, 6): 12.0}
+    by_day = {str(day): r for (day,), r in values(engine, "revenue_ly", ["sale_date"]).items()}
+    assert by_day == {"2024-02-28": 100.0, "2024-02-29": 100.0, "2025-02-28": 10.0, "2025-06-10": 5.0, "2025-06-20": 7.0}
     assert values(engine, "revenue_yoy", ["year", "quarter", "month"], quarter=[2]) == {(2025, 2, 6): -1.0}
     assert values(engine, "rolling_3m_revenue", sale_date=("2025-01-01", "2025-04-30")) == {(): 43.0}
     assert values(engine, "revenue_ytd", ["category"]) == {("Laptop",): 3.0, ("Monitor",): 40.0}
