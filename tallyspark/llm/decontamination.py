@@ -45,6 +45,11 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
+def text_key(text: Column) -> Column:
+    """Tells texts under one doc_id apart."""
+    return F.xxhash64(text)
+
+
 def seeds(texts: DataFrame, hashes: str, place: str, seed: str, masks: Sequence[str] = MASKS) -> DataFrame:
     """One row per mask and place in the array of word hashes `hashes`.
 
@@ -83,7 +88,7 @@ def best_stretch(equal: Column) -> Column:
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEEDS) -> DataFrame:
-    """Documents and items with aligned passages: doc_id, item_id, item_words and their points."""
+    """Documents and items with aligned passages: doc_id, text_key, item_id, item_words and their points."""
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
     size, shortest = F.size("item"), min(map(len, MASKS))
     # At most one mask for each length below the shortest of `MASKS`.
@@ -91,7 +96,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEE
         F.sum(size * len(MASKS)), F.collect_set(F.when(size.between(LEAST_ITEM, shortest - 1), size))).first()
     short = ["1" * n for n in sorted(lengths)]
     blocks = max(1, math.ceil((n_seeds or 0) / block_seeds))
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("doc")).withColumn("doc_key", F.xxhash64("doc"))
+    hashed = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), word_hashes(F.col("text")).alias("doc"))
     found = None
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "item"), F.lit(blocks)) == block)
@@ -105,32 +110,37 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, block_seeds: int = BLOCK_SEE
         opposite = F.slice("doc", F.greatest(shift, F.lit(0)) + 1, F.col("item_words") + F.least(shift, F.lit(0)))
         hits = (
             seeds(hashed, "doc", "place", "seed", [*MASKS, *short]).join(F.broadcast(own_seeds), "seed")
-            .select("doc_id", "doc_key", "item_id", "item_key", shift.alias("shift"), opposite.alias("opposite"))
-            .groupBy("doc_id", "doc_key", "item_id", "item_key", "shift").agg(F.first("opposite").alias("opposite"))
+            .select("doc_id", "text_key", "item_id", "item_key", shift.alias("shift"), opposite.alias("opposite"))
+            .groupBy("doc_id", "text_key", "item_id", "item_key", "shift").agg(F.first("opposite").alias("opposite"))
         )
         found = hits if found is None else found.unionByName(hits)
     first = F.greatest(-F.col("shift"), F.lit(0))
     equal = F.zip_with(F.slice("item", first + 1, F.size("opposite")), "opposite", lambda a, b: F.coalesce(a == b, F.lit(False)))
     shared = F.slice("equal", F.col("stretch.start") + 1, F.col("stretch.end") - F.col("stretch.start"))
-    passage = ["doc_id", "doc_key", "item_id", "item_key", "item_words"]
+    passage = ["doc_id", "text_key", "item_id", "item_key", "item_words"]
     return (
         found.join(items.withColumn("item_key", F.xxhash64("item")), ["item_id", "item_key"])
-        .select("doc_id", "doc_key", "item_id", "item_key", size.alias("item_words"), first.alias("first"), equal.alias("equal"))
+        .select("doc_id", "text_key", "item_id", "item_key", size.alias("item_words"), first.alias("first"), equal.alias("equal"))
         .withColumn("stretch", best_stretch(F.col("equal")))
         .select(*passage, (F.col("first") + F.col("stretch.start")).alias("first"), F.posexplode(shared).alias("place", "same"))
         # A word that one alignment changes and another has is shared.
         .groupBy(*passage, (F.col("first") + F.col("place")).alias("word")).agg(F.max("same").alias("same"))
         .groupBy(*passage).agg(F.sum(F.when(F.col("same"), 1).otherwise(-1)).alias("points"))
-        .groupBy("doc_id", "item_id", "item_words").agg(F.max("points").alias("points"))
+        .groupBy("doc_id", "text_key", "item_id", "item_words").agg(F.max("points").alias("points"))
     )
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per contaminated document and benchmark item: doc_id, item_id, item_words and points."""
+def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per contaminated text and benchmark item: doc_id, text_key, item_id, item_words and points."""
     return overlaps(docs, benchmark).where(
         F.col("points") >= F.least(F.col("item_words") * LEAST_SHARE, F.lit(LEAST_WORDS)))
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Per contaminated document and benchmark item: doc_id, item_id, item_words and points."""
+    return leaks(docs, benchmark).groupBy("doc_id", "item_id", "item_words").agg(F.max("points").alias("points"))
+
+
 def find_contaminated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain benchmark passages, with the items they contain."""
     return contaminated(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
