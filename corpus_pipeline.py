@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import decontamination, hilbert_shards, language_id, ngram_join, source_mixing
 from tallyspark.llm.columns import read_corpus, sent_if_small
-from tallyspark.llm.layout import ROW, numbered
 from tallyspark.session import stage
 
 # A document is kept when one language clearly leads; mixed texts have lower scores than plain ones.
 LEAST_LANGUAGE_SCORE = 0.4
+OWN_ID = "__own_id"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,20 +32,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return docs.where(found["score"] >= LEAST_LANGUAGE_SCORE)
 
 
-def without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
-    """The rows but for those whose numbers `judge` returns as doc_id; it gets (doc_id, text) with a number for each row."""
-    rows = numbered(docs, job)
-    dropped = stage(judge(rows.select(F.col(ROW).alias("doc_id"), "text")).select(F.col("doc_id").alias(ROW)).distinct(), f"{job}_dropped")
-    return rows.join(sent_if_small(dropped), ROW, "left_anti").select(docs.columns)
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """The rows with an id for each text, `OWN_ID`: the doc_id, or a high number made from the row if others share it or it is null.
+
+    Of rows equal in doc_id and text one stays.
+    """
+    shared = sent_if_small(stage(docs.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.lit(True).alias("__shared"), F.count(F.lit(1)).alias("__n")).where("__n > 1").drop("__n"), "shared_ids"))
+    marked = docs.join(shared, "doc_id", "left")
+    odd = F.col("doc_id").isNull() | F.col("__shared").isNotNull()
+    made = F.xxhash64("doc_id", "text").bitwiseAND(2**62 - 1).bitwiseOR(2**62)
+    return marked.where(~odd).withColumn(OWN_ID, F.col("doc_id").cast("long")).unionByName(
+        marked.where(odd).withColumn(OWN_ID, made).dropDuplicates([OWN_ID])).drop("__shared")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return without(docs, lambda rows: ngram_join.near_duplicates(rows).where("doc_id != class_id"), "near_duplicates")
+    rows = with_own_ids(docs)
+    found = ngram_join.near_duplicates(rows.select(F.col(OWN_ID).alias("doc_id"), "text"))
+    copies = stage(found.where("doc_id != class_id").select(F.col("doc_id").alias(OWN_ID)), "copies")
+    return rows.join(sent_if_small(copies), OWN_ID, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    benchmark = read_corpus(spark, tables_dir, "benchmark")
-    return without(docs, lambda rows: decontamination.contaminated(rows, benchmark), "contaminated")
+    found = decontamination.leaks(docs, read_corpus(spark, tables_dir, "benchmark"))
+    leaked = sent_if_small(stage(found.select(F.col("doc_id").alias("__id"), "text_key").distinct(), "contaminated"))
+    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (decontamination.text_key(F.col("text")) == F.col("text_key"))
+    return docs.join(leaked, same, "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
