@@ -12,7 +12,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -74,6 +76,56 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory())
 
 
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder in a folder."""
+
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+def list_folder(spark: SparkSession, path: str) -> list[Entry]:
+    """What a folder holds, by name; nothing if it does not exist or is a file."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath) or fs.getFileStatus(hpath).isFile():
+        return []
+    return sorted((Entry(f.getPath().getName(), f.isDirectory(), f.getLen(), f.getModificationTime())
+                   for f in fs.listStatus(hpath)), key=lambda e: e.name)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def commit_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file that readers see whole or not at all; False if it is there already."""
+    jvm = spark.sparkContext._jvm
+    fs, target = _file_system(spark, path)
+    written = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}-{uuid.uuid4().hex}")
+    stream = fs.create(written, False)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    # Without options a rename never replaces a file.
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        files.rename(fs.makeQualified(written), fs.makeQualified(target), options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        fs.delete(written, False)
+        return False
+    return True
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """Write `df` as a parquet table under the shared folder and read it back.
 

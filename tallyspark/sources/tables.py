@@ -2,7 +2,7 @@
 
 A table `name` lives at `<tables_dir>/<name>.parquet`; that path may be a
 single file or a folder of parts at any depth (the warehouse store adds a
-folder for each load batch). Reads use the declared schema, so column pruning
+folder for each load batch, and folders can be merged). Reads use the declared schema, so column pruning
 and filter pushdown reach the parquet scan and an empty folder is an empty table.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyspark.schemas import TABLE_SCHEMAS
+from tallyspark.sources.merges import live_paths
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -21,8 +22,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Every parquet file under `path`, with a declared schema."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    """Every parquet file under `path` that no merge has replaced, with a declared schema."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*live_paths(spark, path))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Continuous ingest of landed sheet files with Structured Streaming.
 
 Landed sheet lines (files with the `sheet_rows` schema) are read as a file
-stream. Each micro-batch is cleaned (a line needs an invoice, a total and a
-date naming a real day; the date keeps no time), deduplicated within the
-batch and against every line already in the lines table, and appended.
-Lines failing cleaning are set aside in a rejects table.
+stream. Lines are cleaned (a line needs an invoice, a total and a date naming a
+real day; the date keeps no time), deduplicated across the whole stream, and
+appended. Lines failing cleaning are set aside in a rejects table, copies of one
+row of a file once.
 
-Exactly-once across restarts: the stream's checkpoint records which files
-each batch read, and every write of batch N goes to a `batch_id=N` folder
-with overwrite. A batch replayed after a crash rewrites the same folders,
-and the dedupe reads only batches before N, so nothing is lost or doubled.
+Deduplication is keyed state of the stream: two hashes for each line seen, kept
+on the executors' disks and saved with the checkpoint. A batch looks up its own
+lines and reads no earlier ones, however old the months it has lines for.
 
-Dedupe state is the lines table itself rather than a state store: lines are
-partitioned by sale month, and a batch reads only the partitions of the months
-it has lines for. Late lines, dated long before they land, are simply lines of
-an older month.
+Exactly-once across restarts: the checkpoint records which files each batch read
+and the state before it, and every write of batch N goes to a `batch_id=N` folder
+with overwrite. A batch replayed after a crash finds the same new lines and
+rewrites the same folders, so nothing is lost or doubled. The checkpoint and the
+tables of an output folder belong together.
 
 Monthly revenue per branch is the sum of per-batch deltas of the newly appended
 lines (one row per month and branch per batch), so a late line corrects its own
@@ -31,36 +31,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from tallyspark.functions.dates import is_bad_date, parse_sheet_date, year_month
-from tallyspark.operators.keys import null_safe_join_condition
 from tallyspark.schemas import SHEET_COLUMNS, SHEET_FIELDS, SHEET_ROWS
 from tallyspark.session import path_exists
 
 LINE_COLUMNS = SHEET_COLUMNS
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STORED_LINES = StructType(
     [StructField(f.name, DateType() if f.name == "sale_date" else f.dataType) for f in SHEET_FIELDS]
-    + [StructField("batch_id", LongType()), StructField("sale_month", StringType())])
+    + [StructField("batch_id", LongType())])
 STORED_DELTAS = StructType([
     StructField("year_month", StringType()), StructField("branch_name", StringType()),
     StructField("revenue", DecimalType(22, 2)), StructField("lines", LongType()), StructField("batch_id", LongType())])
 
 
-def clean_stream_lines(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean lines with the date as a day, rejected lines with a reason)."""
-    parsed = rows.withColumn("__bad", is_bad_date(F.col("sale_date"))).withColumn(
-        "__day", parse_sheet_date(F.col("sale_date"))
-    )
+def marked_lines(rows: DataFrame) -> DataFrame:
+    """Landed lines with `sale_day`, their date without its time, and `reason`, why they are set aside; null for clean lines."""
     reason = (
-        F.when(F.col("__bad"), "bad_date")
+        F.when(is_bad_date(F.col("sale_date")), "bad_date")
         .when(F.col("sale_date").isNull(), "missing_date")
         .when(F.col("invoice_id").isNull(), "missing_invoice")
         .when(F.col("total_price").isNull(), "missing_total")
     )
-    marked = parsed.withColumn("reason", reason)
-    clean = marked.where(F.col("reason").isNull()).select(
-        *[F.col("__day").alias(c) if c == "sale_date" else F.col(c) for c in LINE_COLUMNS]
-    )
-    rejected = marked.where(F.col("reason").isNotNull()).select(*SHEET_ROWS.fieldNames(), "reason")
-    return clean, rejected
+    return rows.withColumns({"sale_day": parse_sheet_date(F.col("sale_date")), "reason": reason})
+
+
+def first_landings(marked: DataFrame) -> DataFrame:
+    """Each clean line once, whatever file it comes in; each rejected row of a file once."""
+    clean = F.col("reason").isNull()
+    own = [F.when(clean, F.col("sale_day").cast("string")).otherwise(F.col(c)) if c == "sale_date" else F.col(c) for c in LINE_COLUMNS]
+    place = [F.when(~clean, F.col(c).cast("string")) for c in ("source_file", "sheet_row", "landed_at")]
+    values = [*own, *place]
+    # Hashes skip nulls, so where they are is hashed too.
+    nulls = F.concat(*[F.when(v.isNull(), "1").otherwise("0") for v in values])
+    hashes = {f"__hash{seed}": F.xxhash64(F.lit(seed), *values, nulls) for seed in (0, 1)}
+    return marked.withColumns(hashes).dropDuplicates(list(hashes)).drop(*hashes)
 
 
 @dataclass
@@ -100,11 +105,6 @@ class SheetStream:
         """The clean lines table as it is now."""
         return self._table(self.lines_path, STORED_LINES).select(*LINE_COLUMNS)
 
-    def lines_of_months(self, months: list[str], before_batch: int) -> DataFrame:
-        """The lines of some sale months that earlier batches added; reads no other month."""
-        return self._table(self.lines_path, STORED_LINES).where(
-            (F.col("batch_id") < before_batch) & F.col("sale_month").isin(months)).select(*LINE_COLUMNS)
-
     def monthly_revenue(self) -> DataFrame:
         """Revenue and lines per (year_month, branch_name), from every batch's delta."""
         return self._table(self.deltas_path, STORED_DELTAS).groupBy("year_month", "branch_name").agg(
@@ -113,21 +113,17 @@ class SheetStream:
 
     # -- one micro-batch -------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        clean, rejected = clean_stream_lines(batch)
-        rejected.write.mode("overwrite").parquet(os.path.join(self.rejects_path, f"batch_id={batch_id}"))
-        fresh = clean.dropDuplicates(LINE_COLUMNS).withColumn("sale_month", year_month(F.col("sale_date")))
-        fresh = fresh.persist()
-        # A batch holds few sale months; as literals they prune the partitions of the lines table.
-        months = [r["sale_month"] for r in fresh.select("sale_month").distinct().collect()]
-        seen = self.lines_of_months(months, batch_id)
-        new = fresh.join(seen, null_safe_join_condition(fresh, seen, LINE_COLUMNS), "left_anti")
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the new lines, the rejected ones and the revenue that a batch adds."""
+        batch = batch.persist()
+        batch.where("reason IS NOT NULL").select(*SHEET_ROWS.fieldNames(), "reason").write.mode("overwrite").parquet(
+            os.path.join(self.rejects_path, f"batch_id={batch_id}"))
         target = os.path.join(self.lines_path, f"batch_id={batch_id}")
-        new.write.mode("overwrite").partitionBy("sale_month").parquet(target)
-        fresh.unpersist()
-
-        appended = self._table(target, STORED_LINES)
-        delta = appended.groupBy(F.col("sale_month").alias("year_month"), "branch_name").agg(
+        batch.where("reason IS NULL").select(
+            *[F.col("sale_day").alias(c) if c == "sale_date" else F.col(c) for c in LINE_COLUMNS]
+        ).sortWithinPartitions("sale_date").write.mode("overwrite").parquet(target)
+        batch.unpersist()
+        delta = self._table(target, STORED_LINES).groupBy(year_month(F.col("sale_date")).alias("year_month"), "branch_name").agg(
             F.sum("total_price").cast("decimal(22,2)").alias("revenue"), F.count(F.lit(1)).alias("lines")
         )
         delta.write.mode("overwrite").parquet(os.path.join(self.deltas_path, f"batch_id={batch_id}"))
@@ -135,11 +131,14 @@ class SheetStream:
     # -- running -----------------------------------------------------------
 
     def start(self, available_now: bool = True, processing_time: str | None = None):
+        """Start the stream; unless the session names a state store, one on disk, which holds more keys than memory does."""
+        if self.spark.conf.get(STATE_STORE, None) is None:
+            self.spark.conf.set(STATE_STORE, DISK_STATE)
         reader = self.spark.readStream.schema(SHEET_ROWS)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        source = reader.parquet(self.landing_dir)
-        writer = source.writeStream.foreachBatch(self.process_batch).option(
+        new = first_landings(marked_lines(reader.parquet(self.landing_dir)))
+        writer = new.writeStream.foreachBatch(self.write_batch).option(
             "checkpointLocation", self.checkpoint_path
         )
         if available_now:

@@ -1,30 +1,52 @@
-"""Micro-batches that add nothing, replays of them, and what a batch reads."""
+"""Waves that add nothing, restarts, a crash inside a batch, and what a batch reads."""
 
 from __future__ import annotations
 
+import pytest
+
 from tallyspark.streaming.sheet_stream import SheetStream
 from tests.conftest import rows_of
 from tests.test_star_store import sheet
 
+REVENUE = [((4, "2025-01"), (4, "Central"), (2, "5"), (2, "1")), ((4, "2025-03"), (4, "Central"), (2, "10"), (2, "1"))]
+
+
+class CrashingStream(SheetStream):
+    """Stops after the tables of a batch are written, before the stream notes the batch as done."""
+
+    def write_batch(self, batch, batch_id):
+        super().write_batch(batch, batch_id)
+        raise RuntimeError("power cut")
+
 
-def test_batches_of_repeats_and_rejects_pass_and_replay(spark, tmp_path):
-    stream = SheetStream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+def waves(spark):
     rejects = sheet(spark, "r", ("I9", "n/a", "Zoe", "P1", "9.00"))
     lines = sheet(spark, "a", ("I1", "2025-03-04", "Zoe", "P1", "10.00"), ("I2", "2025-01-31 10:00:00", "Bo", "P1", "5.00"))
+    same_day = sheet(spark, "b", ("I2", "2025-01-31", "Bo", "P1", "5.00"))
+    return [rejects, lines, lines, same_day, rejects]
+
+
+def test_waves_of_repeats_and_rejects_across_restarts_and_crashes(spark, tmp_path):
+    landing, out = str(tmp_path / "in"), str(tmp_path / "out")
+    stream = SheetStream(spark, landing, out)
     assert stream.lines().count() == 0 and stream.monthly_revenue().count() == 0
-    for batch_id, batch in enumerate([rejects, lines, lines, rejects]):
-        for _ in range(2):  # a restart replays the batch that was under way
-            stream.process_batch(batch, batch_id)
+    for wave in waves(spark):
+        wave.write.mode("append").parquet(landing)
+        with pytest.raises(Exception, match="power cut"):
+            CrashingStream(spark, landing, out).run_to_end()
+        SheetStream(spark, landing, out).run_to_end()
     assert sorted(r.invoice_id for r in stream.lines().collect()) == ["I1", "I2"]
-    assert rows_of(stream.monthly_revenue()) == [
-        ((4, "2025-01"), (4, "Central"), (2, "5"), (2, "1")), ((4, "2025-03"), (4, "Central"), (2, "10"), (2, "1"))]
-
-
-def test_a_batch_reads_only_its_own_months(spark, tmp_path, capsys):
-    stream = SheetStream(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    stream.process_batch(sheet(spark, "a", ("I1", "2025-03-04", "Zoe", "P1", "10.00"), ("I2", "2025-01-31", "Bo", "P1", "5.00")), 0)
-    seen = stream.lines_of_months(["2025-03"], 1)
-    assert [r.invoice_id for r in seen.collect()] == ["I1"]
-    seen.explain()
-    plan = capsys.readouterr().out
-    assert "sale_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert rows_of(stream.monthly_revenue()) == REVENUE
+    assert [r.reason for r in spark.read.parquet(stream.rejects_path).collect()] == ["bad_date"]
+
+
+def test_a_batch_reads_no_earlier_lines(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    stream = SheetStream(spark, landing, str(tmp_path / "out"))
+    _, lines, again, _, _ = waves(spark)
+    lines.write.mode("append").parquet(landing)
+    stream.run_to_end()
+    (tmp_path / "out" / "lines").rename(tmp_path / "elsewhere")
+    again.union(sheet(spark, "c", ("I3", "2025-03-04", "Zoe", "P1", "10.00"))).write.mode("append").parquet(landing)
+    stream.run_to_end()
+    assert [r.invoice_id for r in stream.lines().collect()] == ["I3"]
