@@ -57,6 +57,12 @@ def across_blocks(cell: pa.Table) -> np.ndarray:
     return block[:, None] != block[None, :]
 
 
+def alike(cell: pa.Table, sketch: list[str], most: int) -> np.ndarray:
+    """Which pairs that meet in a cell differ in at most `most` bits of their sketches, which are columns of longs."""
+    columns = [cell[name].to_numpy().view(np.uint64) for name in sketch]
+    return across_blocks(cell) & (sum(np.bitwise_count(c[:, None] ^ c[None, :]).astype(np.int16) for c in columns) <= most)
+
+
 def smallest_reached(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For each row the smallest id that it reaches over links, its own included."""
     reached = ids

@@ -2,13 +2,15 @@
 
 Texts with the same set of n-grams form one copy class, so copies are joined
 once however many there are. The classes' MinHash signatures are cut into
-bands, and classes that agree in a whole band belong to one neighbourhood. The
-number of bands and of rows in a band follows from the similarity asked for
-and the share of such pairs that must meet.
-
-Inside a neighbourhood, pairs are decided on the full n-gram sets, unless too
-few of `SKETCH_BITS` single-bit MinHashes agree, which happens to one in a
-million pairs at the threshold. Only the number of links and one link per text
+bands, and classes that agree in a whole band meet there. The number of bands and
+of rows in a band follows from the similarity asked for and the share of such
+pairs that must meet.
+
+Where two classes meet, their sketches of `SKETCH_BITS` single-bit MinHashes are
+compared, and only those that agree enough are joined into a neighbourhood; one in
+a million pairs at the threshold fails this. So pages of one template, which meet
+by chance now and then, don't grow together. Inside a neighbourhood, pairs are
+decided on the full n-gram sets. Only the number of links and one link per text
 leave a task, so results grow with the texts and not with the pairs of a
 large group of near copies, and large neighbourhoods are spread over tasks.
 
@@ -29,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.cells import Links, across_blocks, count_links, smallest_reached
+from tallyspark.llm.cells import Links, alike, count_links, smallest_reached
 from tallyspark.llm.columns import read_corpus, sent_if_small, words
 from tallyspark.llm.components import connected_components
 from tallyspark.session import stage
@@ -40,7 +42,7 @@ SIMILARITY = 0.8
 RECALL = 0.995
 # Of pairs half as similar, no larger share may.
 FALSE_CANDIDATES = 0.025
-SKETCH_BITS = 128
+SKETCH_BITS = 256
 
 
 def bands_for(similarity: float, recall: float = RECALL, false_candidates: float = FALSE_CANDIDATES) -> tuple[int, int]:
@@ -51,13 +53,15 @@ def bands_for(similarity: float, recall: float = RECALL, false_candidates: float
             return bands, rows
     raise ValueError(f"no banding separates similarity {similarity}")
 
-SIGNATURE = ("sketch0", "sketch1", "bands")
+
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
+SIGNATURE = [*SKETCH, "bands"]
 
 
-def least_agreeing(similarity: float) -> int:
-    """Sketch bits in which a pair of this similarity agrees, five standard deviations below the mean."""
-    share = (1 + similarity) / 2
-    return math.floor(SKETCH_BITS * share - 5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+def most_differing(similarity: float) -> int:
+    """Sketch bits in which a pair of this similarity differs, five standard deviations above the mean."""
+    share = (1 - similarity) / 2
+    return math.ceil(SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
 
 
 def ngram_set(text: Column, n: int = GRAM_WORDS) -> Column:
@@ -106,13 +110,14 @@ def signatures(docs: DataFrame, bands: int, rows: int, n: int = GRAM_WORDS) -> D
                     keys[:, band] = key
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array(sizes, pa.int32()), pa.array(once.view(np.int64)),
-                    pa.array(again.view(np.int64)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1]),
+                    pa.array(again.view(np.int64)), *map(pa.array, np.ascontiguousarray(sketch.T)),
                     pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel().view(np.int64)),
-                ], ["doc_id", "size", "once", "again", "sketch0", "sketch1", "bands"])
+                ], ["doc_id", "size", "once", "again", *SIGNATURE])
 
     sets = docs.select("doc_id", ngram_set(F.col("text"), n).alias("grams")).where(F.size("grams") > 0)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return sets.mapInArrow(sign, f"doc_id {id_type}, size int, once long, again long, sketch0 long, sketch1 long, bands array<long>")
+    sketch = ", ".join(f"{name} long" for name in SKETCH)
+    return sets.mapInArrow(sign, f"doc_id {id_type}, size int, once long, again long, {sketch}, bands array<long>")
 
 
 def copy_classes(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -126,12 +131,19 @@ def copy_classes(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, classes
 
 
-def neighbourhoods(classes: DataFrame) -> DataFrame:
-    """(copy_id, neighbourhood) of the classes that share a band with another."""
-    banded = classes.select("copy_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("copy_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    spokes = banded.join(shared, "band").where("copy_id != hub").select("copy_id", "hub").distinct()
-    return connected_components(spokes).select(
+def neighbourhoods(classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """(copy_id, neighbourhood) of the classes that share a band and much of their sketch with another."""
+    most = most_differing(similarity)
+
+    def sketches_in(cell: pa.Table) -> Links | None:
+        close, ids = alike(cell, SKETCH, most), cell["id"].to_numpy()
+        own = close.any(axis=1)
+        return (ids[own], close.sum(axis=1)[own], smallest_reached(close, ids)[own]) if own.any() else None
+
+    banded = classes.select(F.col("copy_id").alias("id"), *SKETCH, F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    met = count_links(stage(banded.join(shared, "band"), "shared_bands"), ["band"], sketches_in)
+    return connected_components(met.select("id", "reached").distinct()).select(
         F.col("node").alias("copy_id"), F.col("component").alias("neighbourhood"))
 
 
@@ -154,14 +166,11 @@ def shared_grams(sets: list[np.ndarray]) -> np.ndarray:
 
 def links_at(similarity: float) -> Callable[[pa.Table], Links | None]:
     """The links between a cell's texts at or above the similarity."""
-    least = least_agreeing(similarity)
+    most = most_differing(similarity)
 
     def links_in(cell: pa.Table) -> Links | None:
         ids, copies = cell["id"].to_numpy(), cell["copies"].to_numpy()
-        close = across_blocks(cell)
-        differing = sum(np.bitwise_count((s := cell[name].to_numpy().view(np.uint64))[:, None] ^ s[None, :]).astype(np.int16)
-                        for name in SIGNATURE[:2])
-        close &= differing <= SKETCH_BITS - least
+        close = alike(cell, SKETCH, most)
         sets, sizes = cell["grams"].chunk(0), cell["size"].to_numpy().astype(np.float32)
         clusters = smallest_reached(close, ids)
         found = []
@@ -185,11 +194,11 @@ def near_duplicates(
     signed = stage(signatures(docs, *bands_for(similarity, recall), n), "signatures")
     members, classes = copy_classes(signed)
     near = stage(
-        classes.join(neighbourhoods(classes), "copy_id").select(
-            F.col("copy_id").alias("doc_id"), "neighbourhood", "copies", "size", *SIGNATURE[:2]), "near_texts")
+        classes.join(neighbourhoods(classes, similarity), "copy_id").select(
+            F.col("copy_id").alias("doc_id"), "neighbourhood", "copies", "size", *SKETCH), "near_texts")
     grams = docs.join(sent_if_small(near), "doc_id").withColumn("grams", ngram_set(F.col("text"), n))
     texts = grams.where(F.size("grams") == F.col("size")).dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("id"), "neighbourhood", "copies", "size", *SIGNATURE[:2], "grams")
+        F.col("doc_id").alias("id"), "neighbourhood", "copies", "size", *SKETCH, "grams")
     links = stage(count_links(stage(texts, "near_grams"), ["neighbourhood"], links_at(similarity)), "links")
     reached = links.groupBy(F.col("id").alias("copy_id")).agg(F.sum("links").alias("others"))
     groups = connected_components(links.select("id", "reached")).withColumnRenamed("node", "copy_id")

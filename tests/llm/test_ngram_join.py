@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import cells
 from tallyspark.llm.components import connected_components
-from tallyspark.llm.ngram_join import near_duplicates
+from tallyspark.llm.ngram_join import bands_for, copy_classes, near_duplicates, neighbourhoods, signatures
 from tests.llm.corpora import documents, prose
 
 
@@ -54,6 +54,16 @@ def test_links_and_classes_of_a_crowded_group(spark, monkeypatch):
     assert found == brute_force(texts)
 
 
+def test_pages_of_one_template_stay_apart(spark):
+    # Two pages share three tenths of their n-grams, the text of the template.
+    template = prose(7, 130)
+    texts = [" ".join(template + prose(1000 + i, 150)) for i in range(4000)] + [" ".join(template + prose(1000, 150) + ["more"])]
+    _, classes = copy_classes(signatures(documents(spark, texts), *bands_for(0.8)).persist())
+    found = neighbourhoods(classes)
+    assert found.groupBy("neighbourhood").count().agg(F.max("count")).first()[0] < 10
+    assert {r.copy_id for r in found.where("neighbourhood = 0").collect()} >= {0, 4000}
+
+
 def test_repeated_and_missing_rows(spark):
     docs = documents(spark, ["one two three four five six", "one two three four five six"])
     twice = docs.unionByName(docs).unionByName(docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")))
