@@ -4,7 +4,12 @@ Random hyperplanes cut the space; the sides a vector lies on are its key in a
 table, and vectors that share a key in any of several tables are compared
 exactly. The number of planes follows from the number of vectors, so that a
 key gathers about `KEY_VECTORS` of them, and the number of tables from the
-share of threshold pairs that must meet. Links are counted where two vectors
+share of threshold pairs that must meet.
+
+First only ids and a short sketch of further signs go to every table. A vector
+follows, to one table, where the sketch of another there is near enough, which one
+in a million pairs at the threshold fails; so vectors without near
+copies never move. Links are counted where two vectors
 meet first, so each counts once, and only counts and one link per vector leave
 a task: results grow with the vectors, not with the pairs in a dense group.
 
@@ -27,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.cells import Links, across_blocks, count_links, smallest_reached
+from tallyspark.llm.cells import Links, across_blocks, alike, count_links, smallest_reached
 from tallyspark.llm.columns import read_corpus
 from tallyspark.llm.components import connected_components
 from tallyspark.session import stage
@@ -36,6 +41,8 @@ COSINE = 0.95
 RECALL = 0.9995
 KEY_VECTORS = 64
 MOST_PLANES = 30
+SKETCH_BITS = 256
+SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 
 
 def tables_for(vectors: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
@@ -53,23 +60,39 @@ def matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def with_keys(vectors: DataFrame, tables: int, planes: int) -> DataFrame:
-    """Add `keys`, a vector's key in each table."""
+    """Add `keys`, a vector's key in each table, and its sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = 1 << np.arange(planes)
         for batch in batches:
             widths = batch.column("width").to_numpy()
-            keys = np.zeros((len(widths), tables), np.int32)
+            keys, sketch = np.zeros((len(widths), tables), np.int32), np.zeros((len(SKETCH), len(widths)), np.int64)
             for width in np.unique(widths):
                 rows = np.flatnonzero(widths == width)
-                normals = np.random.default_rng(int(width)).standard_normal((width, tables * planes))
+                normals = np.random.default_rng(int(width)).standard_normal((width, tables * planes + SKETCH_BITS))
                 above = matrix(batch.column("vector").take(pa.array(rows)), width) @ normals > 0
-                keys[rows] = above.reshape(len(rows), tables, planes) @ weights
+                keys[rows] = above[:, :-SKETCH_BITS].reshape(len(rows), tables, planes) @ weights
+                sketch[:, rows] = np.packbits(above[:, -SKETCH_BITS:], axis=1).view(np.int64).T
             offsets = np.arange(0, keys.size + 1, tables, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(offsets, keys.ravel())], [*batch.schema.names, "keys"])
+                [*batch.columns, pa.ListArray.from_arrays(offsets, keys.ravel()), *map(pa.array, sketch)],
+                [*batch.schema.names, "keys", *SKETCH])
 
     fields = ", ".join(f"{name} {kind}" for name, kind in vectors.dtypes)
-    return vectors.mapInArrow(sign, f"{fields}, keys array<int>")
+    return vectors.mapInArrow(sign, f"{fields}, keys array<int>, " + ", ".join(f"{name} long" for name in SKETCH))
+
+
+def candidates(keyed: DataFrame, cosine: float) -> DataFrame:
+    """(id, table) of the vectors that meet another with a near sketch in that table."""
+    share = math.acos(cosine) / math.pi
+    most = math.ceil(SKETCH_BITS * share + 5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
+
+    def near_in(cell: pa.Table) -> Links | None:
+        own = alike(cell, SKETCH, most).any(axis=1)
+        ids = cell["id"].to_numpy()[own]
+        return (ids, cell["table"].to_numpy()[own], ids) if len(ids) else None
+
+    met = keyed.select("id", "width", *SKETCH, F.posexplode("keys").alias("table", "key"))
+    return count_links(met, ["table", "width", "key"], near_in).select("id", F.col("links").cast("int").alias("table")).distinct()
 
 
 def links_at(cosine: float) -> Callable[[pa.Table], Links | None]:
@@ -100,7 +123,8 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE, recall: float =
     distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     tables, planes = tables_for(one_each.count(), cosine, recall)
     keyed = stage(with_keys(distinct.withColumn("width", F.size("vector")), tables, planes), "keyed_vectors")
-    placed = keyed.select("id", "copies", "vector", "keys", "width", F.posexplode("keys").alias("table", "key"))
+    near = stage(candidates(keyed, cosine), "near_vectors")
+    placed = keyed.drop(*SKETCH).join(near, "id").withColumn("key", F.get("keys", F.col("table")))
     found = stage(count_links(placed, ["table", "width", "key"], links_at(cosine)), "links")
     groups = connected_components(found.select("id", "reached"))
     of_distinct = (
