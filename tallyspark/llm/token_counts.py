@@ -28,19 +28,25 @@ from tallyspark.llm.columns import byte_length, read_corpus
 
 TOKEN_LIMIT = 512
 BATCH_BYTES = 1 << 20
-# Piece lengths that one task remembers before it starts afresh.
-REMEMBERED_PIECES = 1_000_000
+# Piece lengths that one task remembers before it starts afresh. Longer pieces, such as
+# whole texts without blanks, are not remembered, so a task holds some 200 MB at most.
+REMEMBERED_PIECES = 500_000
+LONGEST_REMEMBERED = 64
 
 _TWO_BLANKS = re.compile(r"\s\s")
 _SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
+def utf8_bytes(text: str) -> int:
+    return len(text) if text.isascii() else len(text.encode())
+
+
 def by_bytes(texts: Iterable[str], batch_bytes: int) -> Iterator[list[str]]:
-    """Consecutive lists of texts holding about `batch_bytes` characters each."""
+    """Consecutive lists of texts holding about `batch_bytes` bytes each."""
     batch, size = [], 0
     for text in texts:
         batch.append(text)
-        size += len(text)
+        size += utf8_bytes(text)
         if size >= batch_bytes:
             yield batch
             batch, size = [], 0
@@ -104,6 +110,9 @@ def count_pieces(
         for batch in by_bytes(new, batch_bytes):
             known.update(zip(batch, lengths(batch), strict=True))
         counts += [sum(map(known.__getitem__, parts)) for parts in cut]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del known[piece]
     return counts
 
 

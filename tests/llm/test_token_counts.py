@@ -25,6 +25,13 @@ def test_pieces_add_up_to_the_whole_text(text):
     assert count_pieces([text], LENGTHS, {"": 0}, 64) == [want]
 
 
+def test_long_pieces_are_counted_but_not_remembered():
+    texts = ["文" * 5000, "a" * 9000 + " word", "文" * 5000, "b" * 64 + " word"]
+    known = {"": 0}
+    assert count_pieces(texts, LENGTHS, known, 1000) == [len(WHOLE.encode(t, add_special_tokens=False).ids) for t in texts]
+    assert set(known) == {"", " word", "b" * 64}
+
+
 def test_odd_rows(spark):
     texts = [None, "", " ", "a <|endoftext|> b", "word " * 3000, "x" * 5000, "two words", "two words"]
     found = {r.doc_id: r for r in token_counts(documents(spark, texts), FILE).collect()}
