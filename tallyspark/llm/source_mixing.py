@@ -30,7 +30,7 @@ from tallyspark.session import stage
 WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MOST_COPIES = 2
-# Expected copies are summed as whole billionths, so that sums are exact in any order.
+# Expected copies are summed as whole billionths, so that sums are exact in any order; as decimals they don't overflow.
 UNIT = 1_000_000_000
 
 
@@ -77,7 +77,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     laid = lay_out(docs, [F.col("source"), F.col("size"), F.xxhash64("doc_id", F.lit(seed))], "mix")
     lined_up = running_total(
         laid.join(known, F.col("source").eqNullSafe(F.col("__source"))).withColumn("__expected", expected.cast("long")),
-        F.col("__expected"), "__end", ["source"])
+        F.col("__expected").cast("decimal(28,0)"), "__end", ["source"])
     offset = F.pmod(F.xxhash64(F.lit("offset"), "source", F.lit(seed)), F.lit(UNIT))
     crossed = F.expr(f"(__end + __offset) div {UNIT} - (__end - __expected + __offset) div {UNIT}")
     return (

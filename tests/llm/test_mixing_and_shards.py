@@ -70,3 +70,10 @@ def test_shards_are_even_and_hold_every_row(spark):
     assert {len(v) for v in slots.values()} == {6, 7}
     assert all(v == list(range(len(v))) for v in slots.values())
     assert write_order(docs.limit(3)).count() == 3 and write_order(docs.limit(0)).count() == 0
+
+
+def test_sums_past_64_bits(spark):
+    # Few rows stand for a source of billions: their copies add up to 10^10, in billionths more than 64 bits hold.
+    rows = spark.createDataFrame([(i, "web", 1) for i in range(5)], "doc_id long, source string, size long")
+    targets = spark.createDataFrame([("web", 5, 1e10)], "source string, source_size long, target double")
+    assert [r.copies for r in with_copies(rows, targets).select("copies").collect()] == [2 * 10**9] * 5
