@@ -187,11 +187,12 @@ def links_at(similarity: float) -> Callable[[pa.Table], Links | None]:
 
 
 def near_duplicates(
-    docs: DataFrame, similarity: float = SIMILARITY, n: int = GRAM_WORDS, recall: float = RECALL
+    docs: DataFrame, similarity: float = SIMILARITY, n: int = GRAM_WORDS, recall: float = RECALL,
+    false_candidates: float = FALSE_CANDIDATES,
 ) -> DataFrame:
     """Per document: doc_id, class_id and n_links. Reads doc_id (a whole number) and text."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stage(signatures(docs, *bands_for(similarity, recall), n), "signatures")
+    signed = stage(signatures(docs, *bands_for(similarity, recall, false_candidates), n), "signatures")
     members, classes = copy_classes(signed)
     near = stage(
         classes.join(neighbourhoods(classes, similarity), "copy_id").select(
