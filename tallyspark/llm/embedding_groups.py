@@ -42,6 +42,8 @@ RECALL = 0.9995
 KEY_VECTORS = 64
 MOST_PLANES = 30
 SKETCH_BITS = 256
+# Two hashes that equal vectors share.
+SAME = ["once", "again"]
 SKETCH = [f"sketch{i}" for i in range(SKETCH_BITS // 64)]
 
 
@@ -116,11 +118,11 @@ def links_at(cosine: float) -> Callable[[pa.Table], Links | None]:
 
 def embedding_groups(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """Per vector: vec_id, n_links, component_id and kept. Reads vec_id and embedding."""
-    one_each = stage(vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-        F.min("embedding").alias("vector")), "vectors")
+    one_each = stage(vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("vector"))
+                     .withColumns({"once": F.xxhash64("vector"), "again": F.xxhash64(F.lit(1), "vector")}), "vectors")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = one_each.where(finite & F.exists("vector", lambda x: x != 0))
-    distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    distinct = usable.groupBy(*SAME).agg(F.first("vector").alias("vector"), F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     tables, planes = tables_for(one_each.count(), cosine, recall)
     keyed = stage(with_keys(distinct.withColumn("width", F.size("vector")), tables, planes), "keyed_vectors")
     near = stage(candidates(keyed, cosine), "near_vectors")
@@ -128,12 +130,12 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE, recall: float =
     found = stage(count_links(placed, ["table", "width", "key"], links_at(cosine)), "links")
     groups = connected_components(found.select("id", "reached"))
     of_distinct = (
-        keyed.select("id", "vector", "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        keyed.select("id", *SAME, "copies").join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
         .join(groups.withColumnRenamed("node", "id"), "id", "left")
-        .select(F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        .select(*SAME, (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"))
     )
-    return one_each.join(of_distinct, F.col("vector") == F.col("same"), "left").select(
+    return one_each.drop("vector").join(of_distinct, SAME, "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id"),
     ).withColumn("kept", F.col("vec_id") == F.col("component_id"))
