@@ -50,3 +50,20 @@ def test_a_batch_reads_no_earlier_lines(spark, tmp_path):
     again.union(sheet(spark, "c", ("I3", "2025-03-04", "Zoe", "P1", "10.00"))).write.mode("append").parquet(landing)
     stream.run_to_end()
     assert [r.invoice_id for r in stream.lines().collect()] == ["I3"]
+
+
+def test_many_small_files_make_one_batch_with_state_for_each_core(spark, tmp_path):
+    landing, cores = str(tmp_path / "in"), spark.sparkContext.defaultParallelism
+    stream = SheetStream(spark, landing, str(tmp_path / "out"))
+    lines = sheet(spark, "a", *[(f"I{i}", "2025-03-04", "Zoe", "P1", "10.00") for i in range(30)])
+    lines.repartition(30).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        stream.run_to_end()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert stream.lines().count() == 30
+    assert [f.name for f in (tmp_path / "out" / "lines").iterdir()] == ["batch_id=0"]
+    assert len([f for f in (tmp_path / "out" / "_checkpoint" / "state" / "0").iterdir() if f.name.isdigit()]) == cores
