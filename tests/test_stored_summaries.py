@@ -7,6 +7,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import year_month
@@ -93,3 +94,13 @@ def test_forecasts_of_short_histories():
 def test_cube_of_no_lines_is_empty(spark):
     empty = spark.createDataFrame([], "invoice_id string, total_price decimal(12,2), quantity int, " + ", ".join(f"{c} string" for c in slicer_cube.SLICERS))
     assert rows_of(slicer_cube.cube_totals(empty)) == []
+
+
+def test_invoices_spread_over_batches_count_once():
+    lines = [("I1", "a"), ("I1", "a"), ("I1", "b"), ("I2", None), ("I2", None), ("I3", "a")]
+    table = pa.table({"invoice_id": [i for i, _ in lines], **{c: [v if c == "brand" else "x" for _, v in lines] for c in slicer_cube.SLICERS}})
+    brand = 1 << slicer_cube.SLICERS.index("brand")
+    for size in (1, 2, 4, 6):
+        marked = pa.Table.from_batches(slicer_cube.mark_invoices(iter(table.to_batches(max_chunksize=size)))).to_pylist()
+        assert sum(r["firsts"] & 1 for r in marked) == 3
+        assert sorted(str(r["brand"]) for r in marked if r["firsts"] >> brand & 1) == ["None", "a", "a", "b"]
