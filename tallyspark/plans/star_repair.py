@@ -28,6 +28,9 @@ UNIQUE_KEYS = {
     "dim_branch": ("branch_id", ["branch_name", "city"]),
 }
 
+# Bounds the memory of a task, however many lines there are.
+LINES_PER_TASK = 500_000
+
 
 def merged_members(dim: DataFrame, id_col: str, keys: list[str]) -> DataFrame:
     """(old id, kept id) of the members that another one with the same key replaces."""
@@ -54,9 +57,14 @@ def repaired(star: Star) -> dict[str, DataFrame]:
         date_members(star.fact_sales).join(known.select("date_key"), "date_key", "left_anti"))
 
     early = F.when(F.expr("product_id IS NULL OR quantity IS NULL OR unit_price IS NULL"), "missing_value").when(dangling, "dangling_key")
-    lines = fact.select(*FACT_COLUMNS, early.alias("problem")).repartition("invoice_id", "product_id").dropDuplicates()
-    sound = F.count(F.when(F.col("problem").isNull(), 1)).over(Window.partitionBy("invoice_id", "product_id"))
-    tables["fact_sales"] = lines.withColumn("sound", sound).withColumn(
+    key = ["invoice_id", "product_id"]
+    tasks = star.fact_sales.count() // LINES_PER_TASK + 1
+    # One sort puts equal rows and equal keys side by side.
+    order = [*key, *[c for c in FACT_COLUMNS if c not in key]]
+    sorted_lines = fact.select(*FACT_COLUMNS, early.alias("problem")).repartition(tasks, *key).sortWithinPartitions(*order)
+    copy = F.row_number().over(Window.partitionBy(*order).orderBy(F.lit(0)))
+    sound = F.count(F.when(F.col("problem").isNull(), 1)).over(Window.partitionBy(*key))
+    tables["fact_sales"] = sorted_lines.withColumn("copy", copy).where("copy = 1").drop("copy").withColumn("sound", sound).withColumn(
         "problem", F.when(F.col("problem").isNull() & (F.col("sound") > 1), "repeated_key").otherwise(F.col("problem"))).drop("sound")
     return tables
 

@@ -11,10 +11,12 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyspark.functions.dates import year_month
-from tallyspark.plans import category_forecast, distinct_counts, restatements, slicer_cube
+from tallyspark.operators.star import open_star
+from tallyspark.plans import category_forecast, distinct_counts, restatements, slicer_cube, star_repair, warehouse_load
 from tallyspark.sources import star_store
 from tallyspark.sources.tables import read_table
 from tests.conftest import assert_same, duck_for, rows_of
+from tests.test_star_store import sheet
 
 JOBS = {
     "slicer_cube": (slicer_cube.slicer_cube, slicer_cube.SLICER_CUBE_SQL),
@@ -104,3 +106,11 @@ def test_invoices_spread_over_batches_count_once():
         marked = pa.Table.from_batches(slicer_cube.mark_invoices(iter(table.to_batches(max_chunksize=size)))).to_pylist()
         assert sum(r["firsts"] & 1 for r in marked) == 3
         assert sorted(str(r["brand"]) for r in marked if r["firsts"] >> brand & 1) == ["None", "a", "a", "b"]
+
+
+def test_repair_deals_lines_to_more_tasks_as_they_grow(spark, tmp_path, monkeypatch):
+    location = str(tmp_path / "star")
+    warehouse_load.append_batch(spark, sheet(spark, "a", *[(f"I{i}", "2025-03-04", "Zoe", "P1", "10.00") for i in range(9)]), location)
+    monkeypatch.setattr(star_repair, "LINES_PER_TASK", 3)
+    lines = star_repair.repaired(open_star(spark, location))["fact_sales"]
+    assert lines.rdd.getNumPartitions() == 4 and lines.count() == 9
