@@ -67,3 +67,14 @@ def test_many_small_files_make_one_batch_with_state_for_each_core(spark, tmp_pat
     assert stream.lines().count() == 30
     assert [f.name for f in (tmp_path / "out" / "lines").iterdir()] == ["batch_id=0"]
     assert len([f for f in (tmp_path / "out" / "_checkpoint" / "state" / "0").iterdir() if f.name.isdigit()]) == cores
+
+
+def test_the_state_is_not_counted(spark, tmp_path):
+    landing = str(tmp_path / "in")
+    sheet(spark, "a", ("I1", "2025-03-04", "Zoe", "P1", "10.00")).write.parquet(landing)
+    stream = SheetStream(spark, landing, str(tmp_path / "out"))
+    query = stream.start()
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (1, 0)
+    assert stream.lines().count() == 1
