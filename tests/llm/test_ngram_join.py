@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tallyspark.llm import cells
+from tallyspark.llm.cells import alike, smallest_reached
 from tallyspark.llm.components import connected_components
 from tallyspark.llm.ngram_join import bands_for, copy_classes, near_duplicates, neighbourhoods, signatures
 from tests.llm.corpora import documents, prose
@@ -80,3 +84,20 @@ def test_components_of_chains_stars_and_noise(spark):
     want = {i: 1 for i in range(1, 61)} | {100: 100} | {500 + i: 100 for i in range(50)} | {900: 900, 901: 900}
     assert found == want
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_comparing_a_cell_never_holds_a_number_for_every_pair():
+    rows = 3000
+    rng = np.random.default_rng(3)
+    cell = pa.table({"left": np.zeros(rows, np.int32), "right": np.zeros(rows, np.int32), "sketch": rng.integers(0, 2**62, rows)})
+    tracemalloc.start()
+    try:
+        close = alike(cell, ["sketch"], 12)
+        reached = smallest_reached(close, np.arange(rows))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    sketch = cell["sketch"].to_numpy()
+    assert close[0].tolist() == [i > 0 and int(sketch[0] ^ s).bit_count() <= 12 for i, s in enumerate(sketch)]
+    assert (reached <= np.arange(rows)).all()
+    assert peak < rows * rows * 8
