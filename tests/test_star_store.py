@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyspark.plans import batch_replay
 from tallyspark.plans import warehouse_load as wl
 from tallyspark.plans.batch_replay import replay_by_quarter
 from tallyspark.schemas import SHEET_ROWS, STAR_SCHEMAS
@@ -117,3 +118,17 @@ def test_replay_accounts_for_every_load(spark, tmp_path):
     assert found[2, "2025-Q2", "dim_product"] == (0, None, None) and found[2, "2025-Q2", "fact_sales"] == (1, None, None)
     assert all(added == (0, None, None) for (no, batch, _), added in found.items() if no == 3 and batch == "2025-Q1")
     assert replay_by_quarter(spark, first.limit(0), loc).count() == 0
+
+
+def test_lines_of_a_quarter_that_land_in_one_file_are_spread_over_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_replay, "LINES_PER_TASK", 10)
+    loads = []
+    monkeypatch.setattr(batch_replay, "append_batch", lambda spark, rows, *_: loads.append(
+        (rows.count(), rows.select(F.input_file_name()).distinct().count(), rows.columns)))
+    early = sheet(spark, "a", *[(f"I{i}", "2025-03-04", "Zoe", "P1", "10.00") for i in range(40)])
+    later = early.withColumn("landed_at", F.lit("2025-06-10").cast("timestamp_ntz"))
+    early.unionByName(later).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    star_store.create_star(spark, str(tmp_path / "wh"))
+    replay_by_quarter(spark, spark.read.parquet(str(tmp_path / "landed")), str(tmp_path / "wh"))
+    assert [lines for lines, _, _ in loads] == [40, 40, 40]
+    assert all(files > 1 and columns == SHEET_ROWS.fieldNames() for _, files, columns in loads)
